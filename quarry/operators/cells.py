@@ -209,9 +209,9 @@ def import_lines(lines: DataFrame, family: str = "f1", line: str = "line") -> Da
     """
     f = split_drop_trailing(trim_control(F.col(line)), ",")
     parsed = (lines.select(line).distinct().select(f.alias("f")).where(F.size("f") == 3))
-    entries = F.array(F.struct(F.lit("name").alias("q"), F.col("f")[1].alias("v")),
-                      F.struct(F.lit("age").alias("q"), F.col("f")[2].alias("v")))
-    return (parsed.select(F.col("f")[0].alias("row_key"), F.explode(entries).alias("e"))
+    entries = F.array(F.struct(F.lit("name").alias("q"), F.get(F.col("f"), 1).alias("v")),
+                      F.struct(F.lit("age").alias("q"), F.get(F.col("f"), 2).alias("v")))
+    return (parsed.select(F.get(F.col("f"), 0).alias("row_key"), F.explode(entries).alias("e"))
             .groupBy("row_key", F.col("e.q").alias("qualifier"))
             .agg(F.max(utf8_bytes(F.col("e.v"))).alias("value"))
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))

@@ -24,7 +24,7 @@ def parse_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     f = split_whitespace(trim_control(F.col(line)))
     return (lines.select(f.alias("f"))
             .where(F.size("f") == 2)
-            .select(F.col("f")[0].alias("key"), int_or_null(F.col("f")[1], "int").alias("score"))
+            .select(F.get(F.col("f"), 0).alias("key"), int_or_null(F.get(F.col("f"), 1), "int").alias("score"))
             .where(F.col("score").isNotNull()))
 
 
@@ -39,10 +39,10 @@ def parse_ratings(lines: DataFrame, line: str = "line", keep=("path", "line_no")
     parsed = lines.select(*keep, split_drop_trailing(trim_control(F.col(line)), "\t").alias("_f"))
     typed = parsed.where(F.size("_f") == 4).select(
         *keep,
-        int_or_null(f[0], "int").alias("userId"),
-        int_or_null(f[1], "int").alias("itemId"),
-        double_or_null(f[2]).alias("rating"),
-        int_or_null(f[3], "bigint").alias("timestamp"))
+        int_or_null(F.get(f, 0), "int").alias("userId"),
+        int_or_null(F.get(f, 1), "int").alias("itemId"),
+        double_or_null(F.get(f, 2)).alias("rating"),
+        int_or_null(F.get(f, 3), "bigint").alias("timestamp"))
     return typed.where(F.col("userId").isNotNull() & F.col("itemId").isNotNull()
                        & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
 

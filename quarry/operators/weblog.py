@@ -26,11 +26,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields = split_whitespace(trim_control(F.col(line_col)))
     return (lines.select(fields.alias("f"))
             .where(F.size("f") >= MIN_FIELDS)
-            .select(F.col("f")[0].alias("ip"),
-                    F.regexp_replace(F.col("f")[5], '^"', "").alias("method"),
-                    F.col("f")[6].alias("url"),
-                    F.col("f")[10].alias("referrer"),
-                    F.col("f")[3].alias("time_field")))
+            .select(F.get(F.col("f"), 0).alias("ip"),
+                    F.regexp_replace(F.get(F.col("f"), 5), '^"', "").alias("method"),
+                    F.get(F.col("f"), 6).alias("url"),
+                    F.get(F.col("f"), 10).alias("referrer"),
+                    F.get(F.col("f"), 3).alias("time_field")))
 
 
 def access_log_report(lines: DataFrame, top_k: int = 10) -> DataFrame:
