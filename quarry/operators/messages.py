@@ -123,6 +123,7 @@ def archive_lines(messages: DataFrame) -> DataFrame:
     """``day, line`` of each message with valid UTF-8 text: the text without
     trailing CR/LF, and the UTC date of the message timestamp."""
     text = utf8_or_null(F.col("value"))
-    return (messages.select(F.to_date("timestamp").alias("day"),
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return (messages.select(utc_day.alias("day"),
                             F.regexp_replace(text, "[\\r\\n]+$", "").alias("line"))
             .where(F.col("line").isNotNull()))
