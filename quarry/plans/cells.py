@@ -147,3 +147,91 @@ def staff_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     puts = C.stamp(staff_cells(read_table(spark, data_dir, "staff")), _now_ms())
     table = merge_into_new_table(spark, None, puts, "staff-cells")
     return table.select("row_key", "family", "qualifier", "value")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_CURRENT = """
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value DESC) AS rn
+  FROM wide_cells) WHERE rn = 1
+"""
+_TEXT = "lower(CAST(value AS VARCHAR))"
+
+CELLS_CURRENT_SQL = _CURRENT
+CELLS_COPY_SQL = _CURRENT
+CELLS_GET_ROW_SQL = f"SELECT * FROM ({_CURRENT}) WHERE row_key = '0000000001'"
+CELLS_MULTI_GET_SQL = f"""
+SELECT * FROM ({_CURRENT}) WHERE row_key IN
+  ('0000000000', '0000000001', '0000000002', '0000000003', '0000000004', '9999999999')
+"""
+CELLS_RANGE_SCAN_SQL = f"""
+SELECT * FROM ({_CURRENT}) WHERE row_key >= '0000000100' AND row_key < '0000001000'
+"""
+CELLS_ROW_FILTER_LESS_SQL = f"SELECT * FROM ({_CURRENT}) WHERE row_key < '0000005000'"
+CELLS_FAMILY_FILTER_SQL = f"SELECT * FROM ({_CURRENT}) WHERE contains(lower(family), 'f1')"
+CELLS_VALUE_FILTER_SQL = f"SELECT * FROM ({_CURRENT}) WHERE contains({_TEXT}, 'ren')"
+CELLS_COLUMN_FILTER_SQL = f"""
+WITH c AS ({_CURRENT})
+SELECT * FROM c WHERE row_key NOT IN (
+  SELECT row_key FROM c WHERE family = 'f2' AND qualifier = 'sex' AND value <> '1'::BLOB)
+AND NOT (family = 'f2' AND qualifier = 'sex')
+"""
+CELLS_FILTER_ALL_SQL = f"""
+WITH c AS ({_CURRENT})
+SELECT * FROM c WHERE row_key < '0000005000' AND row_key NOT IN (
+  SELECT row_key FROM c WHERE family = 'f2' AND qualifier = 'sex' AND value <> '1'::BLOB)
+AND contains({_TEXT}, 'ren')
+"""
+CELLS_ROW_COUNT_SQL = "SELECT count(DISTINCT row_key) AS rows FROM wide_cells"
+
+_INT = ("CASE WHEN octet_length({v}) = 4 THEN CAST(CASE WHEN ('0x' || hex({v}))::BIGINT >= 2147483648 "
+        "THEN ('0x' || hex({v}))::BIGINT - 4294967296 ELSE ('0x' || hex({v}))::BIGINT END AS INTEGER) END")
+_STR = "try(decode({v}))"
+
+
+def _cell(fam: str, qual: str) -> str:
+    return f"max(CASE WHEN family = '{fam}' AND qualifier = '{qual}' THEN value END)"
+
+
+CELLS_TO_ROWS_SQL = f"""
+WITH w AS (
+  SELECT row_key, {_cell('f1', 'id')} AS id, {_cell('f1', 'name')} AS name,
+         {_cell('f1', 'age')} AS age, {_cell('f2', 'sex')} AS sex,
+         {_cell('f2', 'address')} AS address, {_cell('f2', 'phone')} AS phone,
+         {_cell('f2', 'say')} AS say
+  FROM ({_CURRENT}) GROUP BY row_key)
+SELECT row_key, {_INT.format(v='id')} AS id, {_STR.format(v='name')} AS name,
+       {_INT.format(v='age')} AS age, {_STR.format(v='sex')} AS sex,
+       {_STR.format(v='address')} AS address, {_STR.format(v='phone')} AS phone,
+       {_STR.format(v='say')} AS say
+FROM w
+"""
+
+CELLS_SECONDARY_INDEX_SQL = f"""
+SELECT try(decode(value)) AS name, row_key FROM ({_CURRENT})
+WHERE family = 'f1' AND qualifier = 'name' AND try(decode(value)) IS NOT NULL
+"""
+
+_IMPORT = """
+WITH l AS (SELECT DISTINCT line FROM landing_lines WHERE starts_with(path, 'landing/people_import/')),
+t AS (SELECT regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t FROM l),
+f AS (SELECT CASE WHEN rtrim(t, ',') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(t, ','), ',') END AS f FROM t),
+c AS (SELECT f[1] AS row_key, 'name' AS qualifier, encode(f[2]) AS value FROM f WHERE len(f) = 3
+      UNION ALL
+      SELECT f[1], 'age', encode(f[3]) FROM f WHERE len(f) = 3)
+SELECT row_key, 'f1' AS family, qualifier, max(value) AS value FROM c GROUP BY row_key, qualifier
+"""
+CELLS_IMPORT_CSV_SQL = _IMPORT
+CELLS_BULK_LOAD_SQL = _IMPORT
+
+STAFF_TO_CELLS_SQL = """
+WITH s AS (SELECT lpad(CAST(empno AS VARCHAR), 20, '0') AS row_key, ename, job,
+                  CAST(salary AS VARCHAR) AS salary, CAST(deptno AS VARCHAR) AS deptno FROM staff)
+SELECT row_key, 'f1' AS family, 'ename' AS qualifier, encode(ename) AS value FROM s WHERE ename IS NOT NULL
+UNION ALL SELECT row_key, 'f1', 'job', encode(job) FROM s WHERE job IS NOT NULL
+UNION ALL SELECT row_key, 'f1', 'salary', encode(salary) FROM s WHERE salary IS NOT NULL
+UNION ALL SELECT row_key, 'f1', 'deptno', encode(deptno) FROM s WHERE deptno IS NOT NULL
+"""
