@@ -159,3 +159,77 @@ def stream_union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
                              http_hits=table_stream(spark, data_dir, "http_hits"))
     run_to_end(union, ckpt, "append", sink_path=out)
     return spark.read.schema("source STRING, line STRING").parquet(out)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the jobs above.
+
+_MSGS = "SELECT DISTINCT ON (topic, partition, \"offset\") * FROM order_msgs"
+_CTL = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
+_ORDERS = f"""
+WITH m AS ({_MSGS}),
+t AS (SELECT *, regexp_replace(try(decode(value)), {_CTL}, '', 'g') AS t FROM m),
+f AS (SELECT *, CASE WHEN t IS NULL THEN NULL WHEN rtrim(t, ',') = '' THEN []::VARCHAR[]
+                ELSE list_transform(string_split(rtrim(t, ','), ','),
+                                    lambda x: regexp_replace(x, {_CTL}, '', 'g')) END AS f FROM t)
+SELECT topic, partition, "offset", timestamp, f[1] AS order_id,
+       TRY_CAST(f[2] AS INTEGER) AS province_id, TRY_CAST(f[3] AS DOUBLE) AS order_price
+FROM f
+WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(TRY_CAST(f[3] AS DOUBLE))
+"""
+
+ORDER_MSGS_PARSE_SQL = f"""
+SELECT topic, partition, "offset", order_id, province_id, order_price FROM ({_ORDERS})
+"""
+
+ORDER_MSGS_DECODE_SQL = f"""
+SELECT topic, partition, "offset", timestamp, try(decode(key)) AS key_text,
+       try(decode(value)) AS value_text FROM ({_MSGS})
+"""
+
+_TOTALS = f"""
+SELECT province_id, CAST(sum(CAST(order_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total,
+       count(*) AS orders
+FROM ({_ORDERS}) GROUP BY province_id
+"""
+STREAM_PROVINCE_RUNNING_TOTALS_SQL = _TOTALS
+STREAM_PROVINCE_CHANGED_TOTALS_SQL = _TOTALS
+
+_WINDOWS = f"""
+WITH o AS (SELECT *, epoch_us(timestamp) AS us FROM ({_ORDERS})),
+w AS (SELECT *, (floor(us / 4000000) - j)::BIGINT AS k FROM o, (SELECT unnest([0, 1]) AS j))
+SELECT to_timestamp(k * 4) AS window_start, to_timestamp(k * 4 + 6) AS window_end, province_id,
+       count(*) AS orders, CAST(sum(CAST(order_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS sales
+FROM w WHERE k * 4000000 <= us AND us < k * 4000000 + 6000000
+GROUP BY k, province_id
+"""
+
+STREAM_PROVINCE_SLIDING_COUNTS_SQL = f"""
+SELECT window_start, window_end, province_id, orders FROM ({_WINDOWS})
+"""
+STREAM_WINDOW_SQL_SQL = _WINDOWS
+
+ORDER_MSGS_CAPPED_INGEST_SQL = f"""
+SELECT partition, count(DISTINCT "offset") AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM ({_MSGS}) GROUP BY partition
+"""
+
+STREAM_DATED_TEXT_ARCHIVE_SQL = f"""
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+       regexp_replace(try(decode(value)), '[\\r\\n]+$', '') AS line
+FROM ({_MSGS}) WHERE try(decode(value)) IS NOT NULL
+"""
+
+STREAM_UNION_LOGS_SQL = """
+SELECT 'access_log' AS source, line FROM access_log
+UNION ALL SELECT 'http_hits', line FROM http_hits
+"""
+
+STREAM_FILE_WORD_COUNT_SQL = """
+SELECT path, word, count(*) AS count FROM (
+  SELECT path, unnest(regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+')) AS word
+  FROM landing_lines WHERE starts_with(path, 'landing/words/'))
+GROUP BY path, word
+"""
