@@ -39,12 +39,14 @@ def access_log_report(lines: DataFrame, top_k: int = 10) -> DataFrame:
     One grouping-sets aggregate over the parsed log counts lines per IP and
     per referrer with map-side partial aggregation, so a crawler IP that sends
     a large share of all lines collapses to one partial row per task. PV is
-    the sum of the per-IP counts and UV their number; both branches read the
-    same shuffle output.
+    the sum of the per-IP counts and UV their number. The counts (one row per
+    distinct IP or referrer, far fewer than log lines) are checkpointed to the
+    shared folder, so the log is scanned once for both results.
     """
     parsed = parse_access_log(lines).select("ip", "referrer")
     counts = (parsed.groupingSets([["ip"], ["referrer"]], "ip", "referrer")
-              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
+              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+              .checkpoint())
     per_ip = counts.where(F.col("gid") == 1)
     per_ref = counts.where(F.col("gid") == 2)
     totals = per_ip.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("pv"),

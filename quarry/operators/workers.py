@@ -22,19 +22,17 @@ def worker_liveness(msgs: DataFrame, timeout_seconds: int = 10,
     latest arrival in ``msgs``. The living are ranked by memory descending,
     then worker id.
     """
-    first_reg = (msgs.where(F.col("kind") == "register")
-                 .groupBy("worker_id")
-                 .agg(F.min(F.struct("received_at", "msg_id", "memory", "cores")).alias("r"))
-                 .select("worker_id", F.col("r.memory").alias("memory"),
-                         F.col("r.cores").alias("cores"),
-                         F.col("r.received_at").alias("registered_at")))
-    beats = (msgs.where(F.col("kind") == "heartbeat")
-             .groupBy("worker_id").agg(F.max("received_at").alias("last_beat")))
+    per_worker = (msgs.groupBy("worker_id")
+                  .agg(F.min(F.when(F.col("kind") == "register",
+                                    F.struct("received_at", "msg_id", "memory", "cores"))).alias("r"),
+                       F.max(F.when(F.col("kind") == "heartbeat", F.col("received_at"))).alias("last_beat"),
+                       F.max("received_at").alias("latest")))
     if as_of is None:
-        as_of = msgs.agg(F.max("received_at").alias("as_of"))
-    state = (first_reg.join(beats, "worker_id", "left")
-             .select("worker_id", "memory", "cores",
-                     F.greatest("registered_at", "last_beat").alias("last_seen"))
+        # The latest arrival overall is the latest of the per-worker latest arrivals.
+        as_of = per_worker.agg(F.max("latest").alias("as_of"))
+    state = (per_worker.where(F.col("r").isNotNull())
+             .select("worker_id", F.col("r.memory").alias("memory"), F.col("r.cores").alias("cores"),
+                     F.greatest(F.col("r.received_at"), F.col("last_beat")).alias("last_seen"))
              .crossJoin(F.broadcast(as_of))
              .withColumn("alive", (F.unix_micros("as_of") - F.unix_micros("last_seen"))
                          <= F.lit(timeout_seconds * 1_000_000)))
