@@ -11,24 +11,45 @@ from pyspark.sql import functions as F
 
 
 def order_lines(lineitem: DataFrame) -> DataFrame:
-    """One row per order: ``rows``, the (line number, quantity) pairs of its lines."""
-    return (lineitem.groupBy("l_orderkey")
+    """One row per order: ``rows``, its distinct (line number, quantity) pairs with
+    their number of occurrences ``n``.
+
+    Lines are counted per (order, line number, quantity) before they are
+    gathered, so the shuffle carries distinct pairs, not line items, however
+    many lines one order has.
+    """
+    pairs = (lineitem.groupBy("l_orderkey", "l_linenumber", "l_quantity")
+             .agg(F.count(F.lit(1)).alias("n")))
+    return (pairs.groupBy("l_orderkey")
             .agg(F.collect_list(F.struct(F.col("l_linenumber").alias("ln"),
-                                         F.col("l_quantity").alias("q"))).alias("rows")))
+                                         F.col("l_quantity").alias("q"),
+                                         F.col("n").cast("int").alias("n"))).alias("rows")))
 
 
 def _sorted_non_null(rows, field: str):
-    return F.sort_array(F.filter(F.transform(rows, lambda r: r[field]), lambda x: x.isNotNull()))
+    """The ``field`` of every line (repeats restored from the counts), non-null, sorted."""
+    present = F.filter(rows, lambda r: r[field].isNotNull())
+    return F.sort_array(F.flatten(F.transform(present, lambda r: F.array_repeat(r[field], r["n"]))))
+
+
+def _counted_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key, values``: every non-null value of the key, repeats kept, sorted; built
+    from per-(key, value) counts so the shuffle carries distinct pairs."""
+    counted = (df.where(F.col(value).isNotNull()).groupBy(key, value)
+               .agg(F.count(F.lit(1)).alias("_n")))
+    return (counted.groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
+                                                       F.col("_n").alias("n")))).alias("_vc"),
+                 F.sum(F.col(value) * F.col("_n")).alias("total"),
+                 F.min(value).alias("min_q"), F.max(value).alias("max_q"))
+            .select(key, F.flatten(F.transform("_vc", lambda x: F.array_repeat(
+                x["v"], x["n"].cast("int")))).alias("values"), "total", "min_q", "max_q"))
 
 
 def quantity_stats(lineitem: DataFrame) -> DataFrame:
     """Sorted non-null quantities per order with even whole values x10, sum, min, max."""
-    q = (lineitem.where(F.col("l_quantity").isNotNull())
-         .groupBy("l_orderkey")
-         .agg(F.sort_array(F.collect_list("l_quantity")).alias("quantities"),
-              F.sum("l_quantity").alias("total"),
-              F.min("l_quantity").alias("min_q"),
-              F.max("l_quantity").alias("max_q")))
+    q = _counted_values(lineitem, "l_orderkey", "l_quantity").withColumnRenamed(
+        "values", "quantities")
     evens = F.transform(
         F.filter("quantities", lambda x: (x == F.floor(x)) & (F.pmod(x, F.lit(2.0)) == 0)),
         lambda x: x * 10)

@@ -86,3 +86,10 @@ def console_report(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
     print(f"-------- batch {batch_id} at {_dt.datetime.now(_dt.timezone.utc).isoformat()} --------")
     if not batch.isEmpty():
         batch.show(rows, truncate=False)
+
+
+def event_bodies(events: DataFrame, body: str = "body", headers: str = "headers") -> DataFrame:
+    """Landed log-agent events (``headers`` map, ``body`` bytes) as text lines:
+    ``headers`` kept, ``line`` the body read as UTF-8 (invalid sequences as
+    U+FFFD)."""
+    return events.select(F.col(headers), F.make_valid_utf8(F.col(body).cast("string")).alias("line"))
