@@ -22,6 +22,12 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)(\d+)")
+# Characters XML cannot carry are stored as _xHHHH_ in workbook text.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
 def _column_index(letters: str) -> int:
@@ -47,7 +53,7 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+    return [_unescape("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
             for si in root.findall("m:si", _NS)]
 
 
@@ -67,7 +73,7 @@ def sheet_rows(content: bytes, n_cols: int, skip_header: bool = True):
                 continue
             kind = c.get("t")
             if kind == "inlineStr":
-                cells[col] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                cells[col] = _unescape("".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")))
             else:
                 v = c.find("m:v", _NS)
                 if v is not None and v.text is not None:
