@@ -108,11 +108,15 @@ def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = M.archive_lines(M.dedupe_messages(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        (batch.withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch").text(out))
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            (batch.withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch").text(out))
+        finally:
+            batch.unpersist()
 
     run_to_end(lines, ckpt, "append", foreach_batch=write)
     return (spark.read.schema("value STRING, day DATE, batch BIGINT").text(out)

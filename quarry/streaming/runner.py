@@ -72,9 +72,16 @@ def batch_folder_writer(sink: str, transform: Callable[[DataFrame, int], DataFra
     """A ``foreachBatch`` function writing each batch to ``<sink>/batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        if skip_empty and out.isEmpty():
+        if not skip_empty:
+            out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
             return
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        # Two actions (emptiness test, write) read the batch; keep it between them.
+        out.persist()
+        try:
+            if not out.isEmpty():
+                out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        finally:
+            out.unpersist()
     return write
 
 
