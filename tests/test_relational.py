@@ -78,3 +78,10 @@ def test_upsert_replaces_whole_documents(spark):
     got = sorted(map(tuple, D.upsert_docs(docs, new).collect()))
     assert got == [("1", "Ann", 30), ("2", "Bob", None), ("3", "Cy", None)]
     assert D.delete_ids(docs, ["2", "9"]).count() == 1
+
+
+def test_update_merges_given_fields_into_existing_documents(spark):
+    docs = spark.createDataFrame([("1", "Ann", 30), ("2", "Bo", 40)], "doc_id STRING, name STRING, age INT")
+    patches = spark.createDataFrame([("1", None, 31), ("9", "Zed", 1)], "doc_id STRING, name STRING, age INT")
+    got = sorted(map(tuple, D.update_docs(docs, patches).collect()))
+    assert got == [("1", "Ann", 31), ("2", "Bo", 40)]
