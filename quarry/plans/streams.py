@@ -34,6 +34,12 @@ def order_msgs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.parse_orders(msgs).drop("timestamp")
 
 
+def order_msgs_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages that fail parsing (bad UTF-8, wrong field count, bad
+    province or price), each once, with the raw value for inspection."""
+    return M.order_rejects(M.dedupe_messages(read_table(spark, data_dir, ORDER_TOPIC_TABLE)))
+
+
 def order_msgs_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message keys and values decoded as UTF-8 text."""
     return M.decode_messages(read_table(spark, data_dir, ORDER_TOPIC_TABLE))
@@ -187,6 +193,12 @@ ORDER_MSGS_PARSE_SQL = f"""
 SELECT topic, partition, "offset", order_id, province_id, order_price FROM ({_ORDERS})
 """
 
+ORDER_MSGS_REJECTS_SQL = f"""
+SELECT topic, partition, "offset", timestamp, value FROM ({_MSGS}) m
+WHERE NOT EXISTS (SELECT 1 FROM ({_ORDERS}) o
+                  WHERE o.topic = m.topic AND o.partition = m.partition AND o."offset" = m."offset")
+"""
+
 ORDER_MSGS_DECODE_SQL = f"""
 SELECT topic, partition, "offset", timestamp, try(decode(key)) AS key_text,
        try(decode(value)) AS value_text FROM ({_MSGS})
