@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_whitespace, trim_control
+from quarry.session import reliable_checkpoint
 
 MIN_FIELDS = 11
 
@@ -44,9 +45,9 @@ def access_log_report(lines: DataFrame, top_k: int = 10) -> DataFrame:
     shared folder, so the log is scanned once for both results.
     """
     parsed = parse_access_log(lines).select("ip", "referrer")
-    counts = (parsed.groupingSets([["ip"], ["referrer"]], "ip", "referrer")
-              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
-              .checkpoint())
+    counts = reliable_checkpoint(
+        parsed.groupingSets([["ip"], ["referrer"]], "ip", "referrer")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
     per_ip = counts.where(F.col("gid") == 1)
     per_ref = counts.where(F.col("gid") == 2)
     totals = per_ip.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("pv"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import articles as A
 from quarry.operators import cells as C
-from quarry.session import fresh_dir, read_table
+from quarry.session import fresh_dir, read_table, reliable_checkpoint
 
 
 def articles_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def dual_load(spark: SparkSession, rows: DataFrame, cell_table: DataFrame | None
     loads read that copy, so the input is read a single time. Returns
     ``(articles, cells, postings)`` read back from what was written.
     """
-    articles = A.latest_articles(rows).checkpoint()
+    articles = reliable_checkpoint(A.latest_articles(rows))
     root = fresh_dir(spark, "articles")
     puts = C.stamp(A.article_cells(articles), int(time.time() * 1000))
     base = cell_table if cell_table is not None else C.empty_cells(spark)

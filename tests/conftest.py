@@ -25,13 +25,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = build_session("quarry-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # The environment names no shared folder: use a fresh one for this test run.
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
     yield session
     session.stop()
 
