@@ -85,11 +85,18 @@ def stream_window_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_sales_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sales per province, emitted once the 2-hour watermark closes each hour."""
+    """Hourly sales per province by message time, with a 2-hour watermark.
+
+    Update mode emits every hour a batch changes, and the watermark still
+    evicts hours it has passed from state (later messages for them are
+    dropped); the result is each hour's last emitted row. Unlike append
+    mode, the hours at the end of the input are not held back for a
+    watermark that no further input will move.
+    """
     ckpt, out = _work(spark, "hourly-sales")
     run_to_end(J.hourly_sales(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "append", sink_path=out)
-    return spark.read.parquet(out)
+               "update", foreach_batch=batch_folder_writer(out))
+    return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
 
 
 def order_msgs_capped_ingest(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:

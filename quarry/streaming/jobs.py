@@ -48,9 +48,10 @@ def window_sql(spark: SparkSession, messages: DataFrame, view: str = "order_stre
 
 def hourly_sales(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Sales per province and hour of message time. The watermark trails the
-    latest message time by ``lateness``; an hour is emitted (append mode)
-    once the watermark passes its end, and messages for hours already
-    emitted are dropped, which bounds the state."""
+    latest message time by ``lateness``; hours it has passed leave the state
+    and later messages for them are dropped, which bounds the state. In
+    append mode an hour is emitted once the watermark passes its end; in
+    update mode every change is emitted."""
     orders = M.parse_orders(messages.withWatermark("timestamp", lateness)
                             .dropDuplicatesWithinWatermark(M.MESSAGE_ID))
     return M.sliding_windows(orders, "1 hour", "1 hour")

@@ -219,3 +219,49 @@ def test_price_quantiles_are_close_in_rank_and_value(spark, sf001):
             positions = [i + 1 for i, v in enumerate(values) if v == value]
             assert positions and min(abs(p - exact_pos) for p in positions) <= 0.01 * n + 1e-9
             assert abs(value - values[exact_pos - 1]) <= 0.05 * abs(values[exact_pos - 1])
+
+
+def _latest_articles(spark, folder):
+    best = {}
+    for r in read_table(spark, folder, "articles").collect():
+        if r.id is None:
+            continue
+        aid = r.id[:-2] if r.id.endswith(".0") else r.id
+        key = (r.workbook, r.row_num)
+        if aid not in best or key > best[aid][0]:
+            best[aid] = (key, r)
+    return {aid: r for aid, (_, r) in best.items()}
+
+
+def test_article_loads_and_search_then_fetch(spark, sf001):
+    from quarry.plans import articles
+    latest = _latest_articles(spark, sf001)
+    qualifiers = {"title": "title", "origin": "from", "time": "time",
+                  "read_count": "readCount", "content": "content"}
+    want_cells = {(aid, "article", q, getattr(r, f).encode())
+                  for aid, r in latest.items() for f, q in qualifiers.items()
+                  if getattr(r, f) is not None}
+    got_cells = {(r.row_key, r.family, r.qualifier, bytes(r.value))
+                 for r in articles.articles_dual_load(spark, sf001).collect()}
+    assert got_cells == want_cells
+    want_hits = {aid: (r.title, r.content) for aid, r in latest.items()
+                 if r.title is not None and "ka" in analyze(r.title)}
+    got_hits = {r.article_id: (r.title, r.content)
+                for r in articles.articles_search_then_fetch(spark, sf001).collect()}
+    assert got_hits == want_hits
+
+
+def test_hourly_sales_in_one_batch_equal_plain_hourly_sums(spark, sf001):
+    from decimal import Decimal
+    want = {}
+    msgs = {(r.topic, r.partition, r.offset): r for r in
+            read_table(spark, sf001, "order_msgs").collect()}
+    ts = {k: v.timestamp for k, v in msgs.items()}
+    for r in streams.order_msgs_parse(spark, sf001).collect():
+        hour = ts[(r.topic, r.partition, r.offset)].replace(minute=0, second=0, microsecond=0)
+        o, s = want.get((hour, r.province_id), (0, Decimal(0)))
+        price = Decimal(repr(r.order_price)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        want[(hour, r.province_id)] = (o + 1, s + price)
+    got = {(r.window_start, r.province_id): (r.orders, r.sales)
+           for r in streams.stream_hourly_sales_watermark(spark, sf001).collect()}
+    assert got == want

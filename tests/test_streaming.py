@@ -76,3 +76,19 @@ def test_sliding_windows_put_a_message_in_one_or_two_windows(spark):
     rows = sorted((r.window_start.second, r.window_end.second, r.orders)
                   for r in spark.read.parquet(out).collect())
     assert rows == [(0, 6, 2), (4, 10, 1)]
+
+
+def test_hourly_sales_drop_messages_behind_the_watermark(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="late-")
+    src = os.path.join(root, "src")
+    h = dt.datetime(2025, 3, 3)
+    _land(spark, src, "b1", [(0, "a,1,1", h.replace(hour=10)), (1, "b,1,1", h.replace(hour=13))])
+    # After the first batch the watermark is 11:00: 09:30 is too late, 12:30 is not.
+    _land(spark, src, "b2", [(2, "c,1,1", h.replace(hour=9, minute=30)),
+                             (3, "d,1,1", h.replace(hour=12, minute=30))])
+    out = os.path.join(root, "out")
+    run_to_end(J.hourly_sales(_stream(spark, src)), os.path.join(root, "ck"), "update",
+               foreach_batch=batch_folder_writer(out))
+    final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    assert sorted((r.window_start.hour, r.orders) for r in final.collect()) == [(10, 1), (12, 1), (13, 1)]
