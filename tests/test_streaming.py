@@ -84,9 +84,11 @@ def test_hourly_sales_drop_messages_behind_the_watermark(spark):
     src = os.path.join(root, "src")
     h = dt.datetime(2025, 3, 3)
     _land(spark, src, "b1", [(0, "a,1,1", h.replace(hour=10)), (1, "b,1,1", h.replace(hour=13))])
-    # After the first batch the watermark is 11:00: 09:30 is too late, 12:30 is not.
-    _land(spark, src, "b2", [(2, "c,1,1", h.replace(hour=9, minute=30)),
-                             (3, "d,1,1", h.replace(hour=12, minute=30))])
+    _land(spark, src, "b2", [(3, "d,1,1", h.replace(hour=12, minute=30))])
+    # The watermark is 11:00 after the first batch. With deduplication ahead of the
+    # aggregation, late rows are judged by the previous batch's watermark, so a
+    # too-late message is dropped from the third batch on.
+    _land(spark, src, "b3", [(2, "c,1,1", h.replace(hour=9, minute=30))])
     out = os.path.join(root, "out")
     run_to_end(J.hourly_sales(_stream(spark, src)), os.path.join(root, "ck"), "update",
                foreach_batch=batch_folder_writer(out))
