@@ -6,8 +6,6 @@ import gzip
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from quarry.operators import documents as D, relational as R
 from quarry.sources import catalog, files
 from quarry.streaming.jobs import event_bodies
