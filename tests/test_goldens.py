@@ -161,3 +161,17 @@ def test_analysis_splits_scripts_and_makes_cjk_bigrams(spark):
     df = spark.createDataFrame([("Hello World今天天气 Ka2 é",)], "t STRING")
     terms = df.select(analyze(F.col("t")).alias("x")).first().x
     assert terms == ["hello", "world", "今", "天", "天", "气", "今天", "天天", "天气", "ka2", "é"]
+
+
+def test_name_index_refresh_drops_replaced_names(spark):
+    # Made-up rows: row a is renamed, row b keeps its name, row c gets an invalid name.
+    base = spark.createDataFrame([("a", "f1", "name", bytearray(b"Ann"), 1),
+                                  ("b", "f1", "name", bytearray(b"Bo"), 1),
+                                  ("c", "f1", "name", bytearray(b"Cy"), 1)], C.CELL_SCHEMA)
+    index = C.name_index(C.current_cells(base))
+    puts = spark.createDataFrame([("a", "f1", "name", bytearray(b"Anna"), 2),
+                                  ("c", "f1", "name", bytearray(b"\xff"), 2)], C.CELL_SCHEMA)
+    current = C.put_cells(base, puts)
+    refreshed = C.refresh_name_index(index, current, puts)
+    assert sorted(map(tuple, refreshed.collect())) == [("Anna", "a"), ("Bo", "b")]
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, C.name_index(current).collect()))
