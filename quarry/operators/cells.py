@@ -242,6 +242,6 @@ def refresh_name_index(index: DataFrame, current: DataFrame, puts: DataFrame,
     replaced by the rows' current names, so replaced names leave no entry."""
     touched = (puts.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
                .select("row_key").distinct())
-    kept = index.join(touched, "row_key", "left_anti")
+    kept = index.join(touched, "row_key", "left_anti").select("name", "row_key")
     fresh = name_index(current.join(touched, "row_key", "left_semi"), family, qualifier)
     return kept.unionByName(fresh)
