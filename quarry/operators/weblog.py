@@ -96,6 +96,15 @@ def daily_unique_visitors_estimate(lines: DataFrame, relative_error: float = 0.0
             .agg(F.approx_count_distinct("ip", relative_error).cast("double").alias("visitors_est")))
 
 
+def hourly_page_views(lines: DataFrame) -> DataFrame:
+    """``hour, pv``: valid lines per hour of the log's own local time; lines whose
+    time field does not parse are left out."""
+    ts = F.try_to_timestamp(F.col("time_field"), F.lit("'['dd/MMM/yyyy:HH:mm:ss"))
+    return (parse_access_log(lines).select(F.date_trunc("hour", ts).alias("hour"))
+            .where(F.col("hour").isNotNull())
+            .groupBy("hour").agg(F.count(F.lit(1)).alias("pv")))
+
+
 def distinct_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each distinct line, compared as exact text, with its number of copies."""
     return (lines.groupBy(F.col(line_col).alias("line"))
