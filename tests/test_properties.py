@@ -104,3 +104,33 @@ def test_bulk_requests_match_sequential_application(spark):
     df = spark.createDataFrame(reqs, "seq BIGINT, doc_id STRING, op STRING, body STRING")
     got = {r.doc_id: tuple(r[f] for f in D.PEOPLE_FIELDS) for r in D.apply_bulk(df).collect()}
     assert got == _brute_force_bulk(reqs)
+
+
+def test_put_cells_matches_sequential_semantics(spark):
+    from quarry.operators import cells as C
+    rng = random.Random(5)
+    keys = [(f"r{i}", "f", q) for i in range(6) for q in ("a", "b")]
+    values = [b"x", b"y", b"\x80", b""]
+    table = [(*rng.choice(keys), rng.choice(values), rng.randint(1, 4)) for _ in range(40)]
+    puts = [(*rng.choice(keys), rng.choice(values), rng.randint(1, 6)) for _ in range(30)]
+
+    def current(rows):
+        best = {}
+        for r, f, q, v, ver in rows:
+            k = (r, f, q)
+            if k not in best or (ver, v) > best[k]:
+                best[k] = (ver, v)
+        return best
+
+    cur = current(table)
+    kept = [p for p in puts if (p[0], p[1], p[2]) not in cur or p[3] != cur[(p[0], p[1], p[2])][1]]
+    want = current([(*k, v, ver) for k, (ver, v) in cur.items()] + kept)
+    schema = C.CELL_SCHEMA
+    tdf = spark.createDataFrame([(r, f, q, bytearray(v), ver) for r, f, q, v, ver in table], schema)
+    pdf = spark.createDataFrame([(r, f, q, bytearray(v), ver) for r, f, q, v, ver in puts], schema)
+    merged = C.put_cells(tdf, pdf)
+    got = {(r.row_key, r.family, r.qualifier): (r.version, bytes(r.value)) for r in merged.collect()}
+    assert got == want
+    again = C.put_cells(merged, pdf)
+    assert {(r.row_key, r.family, r.qualifier): (r.version, bytes(r.value))
+            for r in again.collect()} == want
