@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import int32_big_endian
+from quarry.functions.numbers import int32_big_endian, int32_to_bytes
 from quarry.functions.text import split_drop_trailing, trim_control, utf8_bytes, utf8_lossy, utf8_or_null
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -209,6 +209,20 @@ def cells_to_rows(cells: DataFrame, layout=PEOPLE_LAYOUT) -> DataFrame:
     return wide.select(*cols)
 
 
+def rows_to_cells(df: DataFrame, key: str = "row_key", layout=PEOPLE_LAYOUT) -> DataFrame:
+    """Typed records to cells by ``layout``: integers as 4-byte big-endian
+    values, text as UTF-8; null fields give no cell. The inverse of
+    :func:`cells_to_rows`."""
+    entries = F.array(*[
+        F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"),
+                 (int32_to_bytes(F.col(name)) if kind == "int"
+                  else utf8_bytes(F.col(name).cast("string"))).alias("value"))
+        for name, fam, qual, kind in layout])
+    return (df.select(F.col(key).alias("row_key"), F.explode(entries).alias("e"))
+            .where(F.col("e.value").isNotNull())
+            .select("row_key", "e.family", "e.qualifier", "e.value"))
+
+
 def import_lines(lines: DataFrame, family: str = "f1", line: str = "line") -> DataFrame:
     """``rowkey,name,age`` lines as cells ``family:name`` and ``family:age``.
 

@@ -175,3 +175,45 @@ def test_name_index_refresh_drops_replaced_names(spark):
     refreshed = C.refresh_name_index(index, current, puts)
     assert sorted(map(tuple, refreshed.collect())) == [("Anna", "a"), ("Bo", "b")]
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, C.name_index(current).collect()))
+
+
+def test_rows_to_cells_and_back_is_the_identity(spark):
+    # Made-up people records, with nulls and a negative number.
+    rows = [("k1", 1, "Ann", 30, "1", "street 1", "123", "hi"),
+            ("k2", -5, None, None, "0", None, "456", "你好"),
+            ("k3", 2147483647, "Zoë", -2147483648, None, "x", None, None)]
+    schema = ("row_key STRING, id INT, name STRING, age INT, sex STRING, address STRING, "
+              "phone STRING, say STRING")
+    df = spark.createDataFrame(rows, schema)
+    cells = C.stamp(C.rows_to_cells(df), 1)
+    back = C.cells_to_rows(cells)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_top_words_break_ties_by_word(spark):
+    df = spark.createDataFrame([("b a c",), ("c b a",), ("d",)], "line STRING")
+    got = [(r.rank, r.word, r["count"]) for r in wordcount.top_words(df, 3).orderBy("rank").collect()]
+    assert got == [(1, "a", 2), (2, "b", 2), (3, "c", 2)]
+
+
+def test_salary_mean_skips_nulls_and_lower_passes_nulls(spark):
+    from quarry.operators import staff
+    df = spark.createDataFrame([(1, "ÉMILE", 10.0, 1), (2, None, None, 1), (3, "Ø", 20.0, 1),
+                                (4, "x", None, 2), (5, "CJK 中文", 5.0, None)],
+                               "empno BIGINT, ename STRING, salary DOUBLE, deptno INT")
+    df.createOrReplaceTempView("staff_small")
+    got = {r.deptno: r.avg_sal for r in staff.avg_salary_by_dept(spark, "staff_small").collect()}
+    assert got == {1: 15.0, 2: None, None: 5.0}
+    low = {r.empno: r.ename_lower for r in staff.lower_names_sql(spark, "staff_small").collect()}
+    assert low == {1: "émile", 2: None, 3: "ø", 4: "x", 5: "cjk 中文"}
+    assert sorted(map(tuple, staff.lower_names_df(df).collect())) == sorted(low.items())
+
+
+def test_reshape_removes_every_copy_and_put_overwrites(spark):
+    li = spark.createDataFrame([(1, 0, 3.0), (1, 1, 3.0), (1, 2, 7.0), (1, 3, None)],
+                               "l_orderkey BIGINT, l_linenumber INT, l_quantity DOUBLE")
+    r = arrays.quantity_reshape(arrays.quantity_stats(li)).first()
+    assert r.without_head == [7.0] and r.tail == [3.0, 7.0] and r.inserted == [3.0, -1.0, 3.0, 7.0]
+    m = arrays.map_edit(arrays.line_quantity_pairs(li)).first()
+    assert m.with_put == {0: 0.0, 1: 3.0, 2: 7.0, 3: None}
+    assert m.keys == [0, 1, 2, 3] and m.qty_line1 == 3.0 and m.large == {}
