@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.arrays import map_get_or, map_put, zip_padded
+
 
 def order_lines(lineitem: DataFrame) -> DataFrame:
     """One row per order: ``rows``, its distinct (line number, quantity) pairs with
@@ -81,8 +83,7 @@ def line_quantity_pairs(lineitem: DataFrame) -> DataFrame:
         F.transform(F.filter(rows, lambda r: r["ln"] == k), lambda r: r["q"])))
     return order_lines(lineitem).select(
         "l_orderkey",
-        F.zip_with(nums, qs, lambda a, b: F.struct(a.cast("int").alias("num"),
-                                                   b.cast("double").alias("qty"))).alias("pairs"),
+        zip_padded(nums.cast("array<int>"), qs.cast("array<double>"), "num", "qty").alias("pairs"),
         F.map_from_arrays(keys.cast("array<int>"), best.cast("array<double>")).alias("line_qty"))
 
 
@@ -93,7 +94,6 @@ def map_edit(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         "l_orderkey",
         F.sort_array(F.map_keys(m)).alias("keys"),
-        F.coalesce(F.try_element_at(m, F.lit(1)), F.lit(0.0)).alias("qty_line1"),
-        F.map_concat(F.map_filter(m, lambda k, v: k != 0),
-                     F.create_map(F.lit(0), F.lit(0.0))).alias("with_put"),
+        map_get_or(m, 1, 0.0).alias("qty_line1"),
+        map_put(m, 0, 0.0).alias("with_put"),
         F.map_filter(m, lambda k, v: v > 25).alias("large"))

@@ -39,8 +39,9 @@ def merge_into_new_table(spark: SparkSession, table: DataFrame | None, puts: Dat
                          name: str, files: int = DEFAULT_FILES) -> DataFrame:
     """Apply puts to a table (an absent table is created empty) and write the
     merged, range-sorted result to a new folder; returns it read back."""
-    base = table if table is not None else C.empty_cells(spark)
-    path = _write_table(spark, C.put_cells(base, puts), name, files)
+    # An absent table needs no merge: the puts' own current values are the table.
+    merged = C.current_cells(puts) if table is None else C.put_cells(table, puts)
+    path = _write_table(spark, merged, name, files)
     return spark.read.parquet(path)
 
 

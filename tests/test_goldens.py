@@ -217,3 +217,18 @@ def test_reshape_removes_every_copy_and_put_overwrites(spark):
     m = arrays.map_edit(arrays.line_quantity_pairs(li)).first()
     assert m.with_put == {0: 0.0, 1: 3.0, 2: 7.0, 3: None}
     assert m.keys == [0, 1, 2, 3] and m.qty_line1 == 3.0 and m.large == {}
+
+
+def test_array_column_helpers(spark):
+    from quarry.functions.arrays import array_reshape, array_summary, map_get_or, map_put
+    df = spark.createDataFrame([([9, 3, None, 4, 1, 2, 6, 8, 7, 5],)], "a ARRAY<INT>")
+    s = df.select(array_summary(F.col("a")).alias("s")).first().s
+    assert s.sorted == list(range(1, 10)) and s.evens_x10 == [40, 20, 60, 80]
+    assert (s.total, s.min, s.max) == (45.0, 1, 9)
+    r = df.select(array_reshape(F.array_sort(F.filter("a", lambda x: x.isNotNull())), 0, 100, -1)
+                  .alias("r")).first().r
+    assert r.head == 1 and r.with_ends[0] == 0 and r.with_ends[-1] == 100
+    assert r.inserted[:3] == [1, -1, 2] and r.text == "1,2,3,4,5,6,7,8,9"
+    m = spark.createDataFrame([({1: 2.0, 0: 5.0},)], "m MAP<INT, DOUBLE>").select(
+        map_put(F.col("m"), 0, 0.0).alias("p"), map_get_or(F.col("m"), 3, -1.0).alias("g")).first()
+    assert m.p == {1: 2.0, 0: 0.0} and m.g == -1.0
