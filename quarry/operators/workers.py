@@ -27,14 +27,14 @@ def worker_liveness(msgs: DataFrame, timeout_seconds: int = 10,
                                     F.struct("received_at", "msg_id", "memory", "cores"))).alias("r"),
                        F.max(F.when(F.col("kind") == "heartbeat", F.col("received_at"))).alias("last_beat"),
                        F.max("received_at").alias("latest")))
-    if as_of is None:
-        # The latest arrival overall is the latest of the per-worker latest arrivals.
-        as_of = per_worker.agg(F.max("latest").alias("as_of"))
+    # The time of judgement as a scalar subquery; by default the latest arrival
+    # overall, which is the latest of the per-worker latest arrivals.
+    when = (as_of.select("as_of") if as_of is not None
+            else per_worker.select(F.max("latest"))).scalar()
     state = (per_worker.where(F.col("r").isNotNull())
              .select("worker_id", F.col("r.memory").alias("memory"), F.col("r.cores").alias("cores"),
                      F.greatest(F.col("r.received_at"), F.col("last_beat")).alias("last_seen"))
-             .crossJoin(F.broadcast(as_of))
-             .withColumn("alive", (F.unix_micros("as_of") - F.unix_micros("last_seen"))
+             .withColumn("alive", (F.unix_micros(when) - F.unix_micros("last_seen"))
                          <= F.lit(timeout_seconds * 1_000_000)))
     living = global_rank(state.where("alive"), [F.desc("memory"), F.asc("worker_id")],
                          "alive_rank")

@@ -116,8 +116,8 @@ def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> D
 
 def last_batch(batches: DataFrame) -> DataFrame:
     """Rows of the latest batch (the final state of a complete-mode query)."""
-    latest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(F.broadcast(latest), "batch_id").drop("batch_id")
+    latest = batches.select(F.max("batch_id")).scalar()
+    return batches.where(F.col("batch_id") == latest).drop("batch_id")
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
