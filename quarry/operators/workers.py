@@ -36,9 +36,8 @@ def worker_liveness(msgs: DataFrame, timeout_seconds: int = 10,
                      F.greatest(F.col("r.received_at"), F.col("last_beat")).alias("last_seen"))
              .withColumn("alive", (F.unix_micros(when) - F.unix_micros("last_seen"))
                          <= F.lit(timeout_seconds * 1_000_000)))
-    living = global_rank(state.where("alive"), [F.desc("memory"), F.asc("worker_id")],
-                         "alive_rank")
-    dead = state.where(~F.col("alive")).withColumn("alive_rank", F.lit(None).cast("bigint"))
-    cols = ["worker_id", "memory", "cores", "last_seen", "alive",
-            F.col("alive_rank").cast("int").alias("alive_rank")]
-    return living.select(*cols).unionByName(dead.select(*cols))
+    # One gapless rank over all workers, the living first: the living get
+    # 1..k in order of memory, the rest lose their rank.
+    ranked = global_rank(state, [F.desc("alive"), F.desc("memory"), F.asc("worker_id")], "_rank")
+    return ranked.select("worker_id", "memory", "cores", "last_seen", "alive",
+                         F.when(F.col("alive"), F.col("_rank")).cast("int").alias("alive_rank"))
