@@ -1,4 +1,7 @@
-"""Parsers on small made-up inputs full of odd rows."""
+"""Parsers on small inputs full of odd rows.
+
+Every row here is made up for the tests, the deliberately broken ones included.
+"""
 
 from __future__ import annotations
 

@@ -83,3 +83,14 @@ def test_update_merges_given_fields_into_existing_documents(spark):
     patches = spark.createDataFrame([("1", None, 31), ("9", "Zed", 1)], "doc_id STRING, name STRING, age INT")
     got = sorted(map(tuple, D.update_docs(docs, patches).collect()))
     assert got == [("1", "Ann", 31), ("2", "Bo", 40)]
+
+
+def test_drop_collection_removes_only_the_catalog_entry(spark):
+    root = tempfile.mkdtemp(prefix="drop-")
+    path = os.path.join(root, "people")
+    spark.createDataFrame([("1", "Ann")], "doc_id STRING, name STRING").write.parquet(path)
+    name = catalog.register_external_table(spark, catalog.catalog_name("people", path), path)
+    D.drop_collection(spark, name)
+    assert not spark.catalog.tableExists(name)
+    assert spark.read.parquet(path).count() == 1
+    D.drop_collection(spark, name)
