@@ -1,5 +1,9 @@
 """Employees table: a SQL-callable mean aggregate and a lower-case function.
 
+``low`` is a SQL function (``CREATE TEMPORARY FUNCTION ... RETURN lower(s)``):
+registered under a name for SQL and the DataFrame API alike, yet evaluated in
+the JVM with Unicode case mapping, with no Python worker. Nulls pass through.
+
 ``avg_sal`` is registered as a pandas aggregate that merges partial
 ``(total, count)`` pairs. Called on raw rows as ``avg_sal(salary, 1)`` it is a
 plain mean; the department job calls it on salted partial sums, so each call
@@ -12,7 +16,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
 
 
 @F.pandas_udf(DoubleType())
@@ -22,25 +26,21 @@ def _merge_mean(total: pd.Series, count: pd.Series) -> float:
     return float(total[present].sum() / n) if n > 0 else None
 
 
-@F.pandas_udf(StringType())
-def _lower(s: pd.Series) -> pd.Series:
-    return s.str.lower()
-
-
 def register_avg_sal(spark: SparkSession, name: str = "avg_sal"):
     """Register the mean-from-partials aggregate for SQL as ``name(total, count)``."""
     return spark.udf.register(name, _merge_mean)
 
 
-def register_lower(spark: SparkSession, name: str = "low"):
-    """Register Unicode, locale-independent lower-casing for SQL as ``name``.
-    Nulls pass through as null."""
-    return spark.udf.register(name, _lower)
+def register_lower(spark: SparkSession, name: str = "low") -> str:
+    """Register Unicode lower-casing as the SQL function ``name``; returns the name."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING "
+              "RETURN lower(s)")
+    return name
 
 
-def lower_udf(c: Column | str) -> Column:
-    """The same lower-casing for the DataFrame API."""
-    return _lower(F.col(c) if isinstance(c, str) else c)
+def lower_udf(c: Column | str, name: str = "low") -> Column:
+    """Call the registered function from the DataFrame API."""
+    return F.call_function(name, F.col(c) if isinstance(c, str) else c)
 
 
 AVG_SALARY_SQL = """
@@ -69,6 +69,7 @@ def lower_names_sql(spark: SparkSession, table: str, fn: str = "low") -> DataFra
     return spark.sql(f"SELECT empno, {fn}(ename) AS ename_lower FROM {table}")
 
 
-def lower_names_df(staff: DataFrame) -> DataFrame:
+def lower_names_df(staff: DataFrame, fn: str = "low") -> DataFrame:
     """``empno, ename_lower`` through the DataFrame API."""
-    return staff.select("empno", lower_udf("ename").alias("ename_lower"))
+    register_lower(staff.sparkSession, fn)
+    return staff.select("empno", lower_udf("ename", fn).alias("ename_lower"))
