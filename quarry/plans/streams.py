@@ -22,6 +22,11 @@ ORDER_TOPIC_TABLE = "order_msgs"
 TOTALS_SCHEMA = "province_id INT, total DECIMAL(18,2), orders BIGINT"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle and state partitions for the streams here: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     root = fresh_dir(spark, name)
     return f"{root}/checkpoint", f"{root}/out"
@@ -55,7 +60,8 @@ def stream_province_running_totals(spark: SparkSession, data_dir: str) -> DataFr
     """Running totals emitting every province each batch (complete mode)."""
     ckpt, out = _work(spark, "running-totals")
     run_to_end(J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "complete", foreach_batch=batch_folder_writer(out))
+               "complete", foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return last_batch(read_batches(spark, out, TOTALS_SCHEMA))
 
 
@@ -64,7 +70,8 @@ def stream_province_changed_totals(spark: SparkSession, data_dir: str) -> DataFr
     result is each province's last emitted row."""
     ckpt, out = _work(spark, "changed-totals")
     run_to_end(J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out))
+               "update", foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return latest_per_key(read_batches(spark, out, TOTALS_SCHEMA), ["province_id"])
 
 
@@ -72,7 +79,8 @@ def stream_province_sliding_counts(spark: SparkSession, data_dir: str) -> DataFr
     """Orders per province in 6-second windows sliding every 4 seconds."""
     ckpt, out = _work(spark, "sliding-counts")
     run_to_end(J.sliding_counts(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out))
+               "update", foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
 
 
@@ -80,7 +88,8 @@ def stream_window_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales per province and sliding window, aggregated in SQL."""
     ckpt, out = _work(spark, "window-sql")
     run_to_end(J.window_sql(spark, table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out))
+               "update", foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
 
 
@@ -95,7 +104,8 @@ def stream_hourly_sales_watermark(spark: SparkSession, data_dir: str) -> DataFra
     """
     ckpt, out = _work(spark, "hourly-sales")
     run_to_end(J.hourly_sales(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out))
+               "update", foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
 
 
@@ -109,7 +119,8 @@ def order_msgs_capped_ingest(spark: SparkSession, data_dir: str, max_files: int
     ckpt, out = _work(spark, "capped-ingest")
     stream = M.dedupe_messages(table_stream(spark, data_dir, ORDER_TOPIC_TABLE, max_files))
     run_to_end(M.partition_accounting(stream), ckpt, "complete",
-               foreach_batch=batch_folder_writer(out))
+               foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
     return last_batch(read_batches(
         spark, out, "partition INT, messages BIGINT, first_offset BIGINT, last_offset BIGINT"))
 
@@ -131,7 +142,8 @@ def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    run_to_end(lines, ckpt, "append", foreach_batch=write)
+    run_to_end(lines, ckpt, "append", foreach_batch=write,
+               state_partitions=state_partitions(spark))
     return (spark.read.schema("value STRING, day DATE, batch BIGINT").text(out)
             .select("day", F.col("value").alias("line")))
 
@@ -146,7 +158,8 @@ def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_to_end(J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "complete", foreach_batch=report)
+               "complete", foreach_batch=report,
+               state_partitions=state_partitions(spark))
     return spark.read.parquet(out).select("batch_id", F.col("count").alias("rows"))
 
 
@@ -154,8 +167,9 @@ def stream_file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace-word counts of each landed word file within its own batch."""
     ckpt, out = _work(spark, "file-words")
     lines = landed(table_stream(spark, data_dir, "landing_lines"), "landing/words/")
-    run_to_end(lines, ckpt, "append", foreach_batch=batch_folder_writer(
-        out, lambda b, i: J.batch_word_counts(b, i, per_path=True)))
+    per_file = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i, per_path=True))
+    run_to_end(lines, ckpt, "append", foreach_batch=per_file,
+               state_partitions=state_partitions(spark))
     return spark.read.parquet(out).select("path", "word", "count")
 
 
@@ -164,8 +178,9 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     fed here by the landed word lines."""
     ckpt, out = _work(spark, "batch-words")
     lines = landed(table_stream(spark, data_dir, "landing_lines"), "landing/words/")
-    run_to_end(lines, ckpt, "append", foreach_batch=batch_folder_writer(
-        out, lambda b, i: J.batch_word_counts(b, i)))
+    per_batch = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i))
+    run_to_end(lines, ckpt, "append", foreach_batch=per_batch,
+               state_partitions=state_partitions(spark))
     return spark.read.parquet(out).select("batch_id", "word", "count")
 
 
@@ -174,7 +189,8 @@ def stream_union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _work(spark, "union-logs")
     union = J.labelled_union(access_log=table_stream(spark, data_dir, "access_log"),
                              http_hits=table_stream(spark, data_dir, "http_hits"))
-    run_to_end(union, ckpt, "append", sink_path=out)
+    run_to_end(union, ckpt, "append", sink_path=out,
+               state_partitions=state_partitions(spark))
     return spark.read.schema("source STRING, line STRING").parquet(out)
 
 

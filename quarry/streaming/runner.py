@@ -87,10 +87,14 @@ def batch_folder_writer(sink: str, transform: Callable[[DataFrame, int], DataFra
 
 def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
                foreach_batch=None, sink_path: str | None = None, fmt: str = "parquet",
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming query over all input available now, then stop.
 
     Either ``foreach_batch`` or a file ``sink_path`` receives the output.
+    ``state_partitions`` sets the number of shuffle (and state) partitions of
+    a query's first run; its checkpoint keeps that number on every restart.
+    The session setting is changed only while the query starts, since a
+    query takes its own copy of the settings then.
     """
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
@@ -101,7 +105,14 @@ def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(fmt).option("path", sink_path)
-    query = writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = df.sparkSession.conf.get(key)
+    if state_partitions:
+        df.sparkSession.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        df.sparkSession.conf.set(key, previous)
     query.awaitTermination()
     return query
 
