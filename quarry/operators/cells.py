@@ -240,16 +240,19 @@ def import_lines(lines: DataFrame, family: str = "f1", line: str = "line") -> Da
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))
 
 
-def write_sorted_ranges(cells: DataFrame, path: str, files: int, mode: str = "append") -> None:
+def write_sorted_ranges(cells: DataFrame, path: str, files: int | None = None,
+                        mode: str = "append") -> None:
     """Write cells as files sorted by key, each covering one contiguous key range.
 
     ``repartitionByRange`` samples the keys to pick split points, so every
     file holds a disjoint key interval and its Parquet min/max statistics let
-    key filters skip whole files.
+    key filters skip whole files. Without ``files`` the range count is the
+    shuffle-partition setting, which adaptive execution merges toward its
+    advisory partition size, so the number of files follows the data volume.
     """
-    (cells.repartitionByRange(files, "row_key")
-     .sortWithinPartitions(*CELL_KEY)
-     .write.mode(mode).parquet(path))
+    ranged = (cells.repartitionByRange(files, "row_key") if files
+              else cells.repartitionByRange("row_key"))
+    ranged.sortWithinPartitions(*CELL_KEY).write.mode(mode).parquet(path)
 
 
 def name_index(current: DataFrame, family: str = "f1", qualifier: str = "name") -> DataFrame:

@@ -27,7 +27,7 @@ def dual_load(spark: SparkSession, rows: DataFrame, cell_table: DataFrame | None
     root = fresh_dir(spark, "articles")
     puts = C.stamp(A.article_cells(articles), int(time.time() * 1000))
     base = cell_table if cell_table is not None else C.empty_cells(spark)
-    C.write_sorted_ranges(C.put_cells(base, puts), f"{root}/cells", 8, mode="errorifexists")
+    C.write_sorted_ranges(C.put_cells(base, puts), f"{root}/cells", mode="errorifexists")
     A.article_postings(articles).write.parquet(f"{root}/postings")
     return (articles, spark.read.parquet(f"{root}/cells"),
             spark.read.parquet(f"{root}/postings"))

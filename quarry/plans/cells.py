@@ -13,7 +13,8 @@ from quarry.operators.lines import landed
 from quarry.session import fresh_dir, read_table
 
 IMPORT_PREFIX = "landing/people_import/"
-DEFAULT_FILES = 8
+# File count of written cell tables: None lets the data volume decide.
+DEFAULT_FILES = None
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +30,14 @@ def _now_ms() -> int:
 
 
 def _write_table(spark: SparkSession, cells: DataFrame, name: str,
-                 files: int = DEFAULT_FILES) -> str:
+                 files: int | None = DEFAULT_FILES) -> str:
     path = f"{fresh_dir(spark, name)}/table"
     C.write_sorted_ranges(cells.select(*C.CELL_COLUMNS), path, files, mode="errorifexists")
     return path
 
 
 def merge_into_new_table(spark: SparkSession, table: DataFrame | None, puts: DataFrame,
-                         name: str, files: int = DEFAULT_FILES) -> DataFrame:
+                         name: str, files: int | None = DEFAULT_FILES) -> DataFrame:
     """Apply puts to a table (an absent table is created empty) and write the
     merged, range-sorted result to a new folder; returns it read back."""
     # An absent table needs no merge: the puts' own current values are the table.
@@ -127,7 +128,7 @@ def cells_import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("row_key", "family", "qualifier", "value")
 
 
-def cells_bulk_load(spark: SparkSession, data_dir: str, files: int = DEFAULT_FILES) -> DataFrame:
+def cells_bulk_load(spark: SparkSession, data_dir: str, files: int | None = DEFAULT_FILES) -> DataFrame:
     """The same import, loaded as range-sorted files appended to a cell table folder."""
     path = f"{fresh_dir(spark, 'cells-bulk')}/table"
     C.write_sorted_ranges(C.stamp(_import_cells(spark, data_dir), _now_ms()), path, files)
