@@ -83,3 +83,13 @@ def norm(v):
 def bag(rows) -> list:
     """Rows as a sorted multiset of normalised tuples."""
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df``, as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.conftest import plan_text
 from quarry.operators import cells as C, ranking, scores, lines as L, weblog
 from quarry.session import read_table
 
 
 def _plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_top_n_is_limited_per_task_before_the_shuffle(spark):
@@ -24,21 +24,20 @@ def test_top_n_is_limited_per_task_before_the_shuffle(spark):
 def test_row_key_filters_reach_the_scan(spark, sf001):
     current = C.current_cells(read_table(spark, sf001, "wide_cells"))
     df = C.range_scan(current, "0000000100", "0000001000")
-    df.collect()
-    physical = df._jdf.queryExecution().executedPlan().toString()
+    physical = plan_text(df)
     assert "PushedFilters: [IsNotNull(row_key), GreaterThanOrEqual(row_key,0000000100)" in physical
 
 
 def test_report_scans_the_log_once(spark, sf001):
     report = weblog.access_log_report(read_table(spark, sf001, "access_log"))
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(report)
     assert "access_log" not in plan
     assert report.count() >= 2
 
 
 def test_global_rank_never_uses_a_single_partition_window(spark):
     df = spark.range(0, 1000, numPartitions=4).select((F.col("id") % 97).alias("n"), "id")
-    plan = _plan(ranking.global_rank(df, [F.desc("n"), F.asc("id")]))
+    plan = plan_text(ranking.global_rank(df, [F.desc("n"), F.asc("id")]), "simple")
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_part" in w for w in windows if "row_number" in w)
 

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.functions.ip import ipv4_to_long
+from tests.conftest import plan_text
 from quarry.operators import documents as D, iplookup, ranking
 
 
@@ -26,7 +27,7 @@ def test_range_join_equals_brute_force_and_plans_no_nested_loop(spark):
     got = sorted((r.p, r.lo) for r in joined.collect())
     want = sorted((p, a) for (p,) in points if p is not None for a, b, _, _ in ranges if a <= p <= b)
     assert got == want
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(joined)
     assert "NestedLoop" not in plan
 
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from quarry.operators import documents as D, relational as R
+from tests.conftest import plan_text
 from quarry.sources import catalog, files
 from quarry.streaming.jobs import event_bodies
 
@@ -60,7 +61,7 @@ def test_catalog_table_scan_pushes_projection(spark):
     name = catalog.register_external_table(spark, catalog.catalog_name("emp", path), path)
     df = catalog.table_scan(spark, name, ["empno", "salary"], "salary > 15")
     assert [tuple(r) for r in df.collect()] == [(2, 20.0)]
-    assert "ename" not in df._jdf.queryExecution().executedPlan().toString()
+    assert "ename" not in plan_text(df)
 
 
 def test_event_bodies_decode_bytes(spark):
