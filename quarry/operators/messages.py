@@ -21,14 +21,18 @@ MESSAGE_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset
 def dedupe_messages(messages: DataFrame, within: str | None = None) -> DataFrame:
     """One row per message id.
 
-    On a stream, state holds every id seen unless ``within`` (a delay such
-    as ``"3 hours"``) bounds it: then ids are forgotten once the event-time
-    watermark passes them, and copies arriving later than that are no longer
-    recognised.
+    A batch DataFrame drops duplicates directly. A stream keeps, per topic
+    partition, the ranges of offsets already seen (exact, with state that
+    grows with offset gaps, not messages); with ``within`` (a delay such as
+    ``"3 hours"``) it instead forgets ids once the event-time watermark passes
+    them, and copies arriving later than that are no longer recognised.
     """
-    if within is None:
-        return messages.dropDuplicates(MESSAGE_ID)
-    return messages.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    if within is not None:
+        return messages.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    if messages.isStreaming:
+        from quarry.streaming.dedupe import dedupe_offset_ranges
+        return dedupe_offset_ranges(messages)
+    return messages.dropDuplicates(MESSAGE_ID)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

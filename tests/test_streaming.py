@@ -94,3 +94,30 @@ def test_hourly_sales_drop_messages_behind_the_watermark(spark):
                foreach_batch=batch_folder_writer(out))
     final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
     assert sorted((r.window_start.hour, r.orders) for r in final.collect()) == [(10, 1), (12, 1), (13, 1)]
+
+
+def test_offset_range_dedupe_is_exact_across_batches(spark):
+    import datetime as dt
+    import random
+    import numpy as np
+    from quarry.streaming.dedupe import dedupe_offset_ranges, merge_ranges
+    lo, hi = merge_ranges(np.array([0, 10]), np.array([3, 12]), np.array([4, 5, 9, 20, 21, 13]))
+    assert list(zip(lo, hi)) == [(0, 5), (9, 13), (20, 21)]
+    rng = random.Random(4)
+    root = tempfile.mkdtemp(prefix="dedupe-")
+    src = os.path.join(root, "src")
+    t0 = dt.datetime(2025, 3, 3)
+    # Made-up offsets with gaps, redelivered at random in later batches.
+    offsets = sorted(rng.sample(range(0, 400), 150))
+    seen = []
+    for b in range(4):
+        fresh = offsets[b * 40:(b + 1) * 40]
+        again = rng.sample(seen, min(len(seen), 15)) if seen else []
+        seen += fresh
+        rows = [(None, bytearray(f"o{o},1,1".encode()), "orders", o % 2, o, t0, 0) for o in fresh + again]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"b{b}"))
+    out = os.path.join(root, "out")
+    run_to_end(dedupe_offset_ranges(_stream(spark, src)), os.path.join(root, "ck"), "append",
+               sink_path=out)
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == sorted((o % 2, o) for o in seen)
