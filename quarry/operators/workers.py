@@ -25,12 +25,10 @@ def worker_liveness(msgs: DataFrame, timeout_seconds: int = 10,
     per_worker = (msgs.groupBy("worker_id")
                   .agg(F.min(F.when(F.col("kind") == "register",
                                     F.struct("received_at", "msg_id", "memory", "cores"))).alias("r"),
-                       F.max(F.when(F.col("kind") == "heartbeat", F.col("received_at"))).alias("last_beat"),
-                       F.max("received_at").alias("latest")))
-    # The time of judgement as a scalar subquery; by default the latest arrival
-    # overall, which is the latest of the per-worker latest arrivals.
+                       F.max(F.when(F.col("kind") == "heartbeat", F.col("received_at"))).alias("last_beat")))
+    # The time of judgement as a scalar subquery; by default the latest arrival.
     when = (as_of.select("as_of") if as_of is not None
-            else per_worker.select(F.max("latest"))).scalar()
+            else msgs.select(F.max("received_at"))).scalar()
     state = (per_worker.where(F.col("r").isNotNull())
              .select("worker_id", F.col("r.memory").alias("memory"), F.col("r.cores").alias("cores"),
                      F.greatest(F.col("r.received_at"), F.col("last_beat")).alias("last_seen"))
