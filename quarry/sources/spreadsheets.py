@@ -58,42 +58,58 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def sheet_rows(content: bytes, n_cols: int, skip_header: bool = True):
-    """``(row_num, [cell text or None] * n_cols)`` of the first sheet."""
+    """``(row_num, [cell text or None] * n_cols)`` of the first sheet.
+
+    The sheet is parsed as a stream, each row cleared once read, so memory
+    stays bounded by one row plus the shared-string table.
+    """
+    row_tag = f"{{{_NS['m']}}}row"
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        row_num = int(row.get("r"))
-        if skip_header and row_num == 1:
-            continue
-        cells: list[str | None] = [None] * n_cols
-        for c in row.findall("m:c", _NS):
-            col = _column_index(_REF.match(c.get("r")).group(1))
-            if col >= n_cols:
-                continue
-            kind = c.get("t")
-            if kind == "inlineStr":
-                cells[col] = _unescape("".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")))
-            else:
-                v = c.find("m:v", _NS)
-                if v is not None and v.text is not None:
-                    cells[col] = strings[int(v.text)] if kind == "s" else v.text
-        yield row_num, cells
-
-
-def read_workbooks(spark: SparkSession, path_glob: str, columns: Sequence[str]) -> DataFrame:
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, row in ET.iterparse(sheet, events=("end",)):
+                if row.tag != row_tag:
+                    continue
+                row_num = int(row.get("r"))
+                if skip_header and row_num == 1:
+                    row.clear()
+                    continue
+                cells: list[str | None] = [None] * n_cols
+                for c in row.findall("m:c", _NS):
+                    col = _column_index(_REF.match(c.get("r")).group(1))
+                    if col >= n_cols:
+                        continue
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        cells[col] = _unescape("".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")))
+                    else:
+                        v = c.find("m:v", _NS)
+                        if v is not None and v.text is not None:
+                            cells[col] = strings[int(v.text)] if kind == "s" else v.text
+                row.clear()
+                yield row_num, cells
+
+
+def read_workbooks(spark: SparkSession, path_glob: str, columns: Sequence[str],
+                   chunk_rows: int = 10_000) -> DataFrame:
     """``workbook, row_num`` and the first ``len(columns)`` cells of every data row
-    of the first sheet of each workbook matching ``path_glob``."""
+    of the first sheet of each workbook matching ``path_glob``. Rows leave the
+    parser in chunks of at most ``chunk_rows``."""
     cols = list(columns)
     schema = "workbook STRING, row_num INT, " + ", ".join(f"`{c}` STRING" for c in cols)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["workbook", "row_num", *cols]
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 for row_num, cells in sheet_rows(bytes(content), len(cols)):
                     out.append([path, row_num, *cells])
-            yield pd.DataFrame(out, columns=["workbook", "row_num", *cols])
+                    if len(out) >= chunk_rows:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=names)
 
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     return files.mapInPandas(parse, schema)
