@@ -95,3 +95,13 @@ def test_drop_collection_removes_only_the_catalog_entry(spark):
     assert not spark.catalog.tableExists(name)
     assert spark.read.parquet(path).count() == 1
     D.drop_collection(spark, name)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from quarry.__main__ import jobs, main
+    assert "access_log_report" in jobs() and "search_term_say" in jobs()
+    assert main(["list"]) == 0
+    assert "top_words" in capsys.readouterr().out
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top")
+    assert main(["run", "top_words", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
