@@ -24,11 +24,21 @@ def running_totals(messages: DataFrame, dedupe_within: str | None = None) -> Dat
     return M.province_totals(orders)
 
 
+def _with_lateness(messages: DataFrame, lateness: str | None) -> DataFrame:
+    return messages if lateness is None else messages.withWatermark("timestamp", lateness)
+
+
 def sliding_counts(messages: DataFrame, size: str = "6 seconds", slide: str = "4 seconds",
-                   dedupe_within: str | None = None) -> DataFrame:
-    """Orders per province in event-time sliding windows; late messages still
-    update their windows (no watermark)."""
-    orders = M.parse_orders(M.dedupe_messages(messages, dedupe_within))
+                   dedupe_within: str | None = None, lateness: str | None = None) -> DataFrame:
+    """Orders per province in event-time sliding windows.
+
+    Without ``lateness`` every window stays in state and late messages still
+    update their windows; with it (e.g. ``"2 hours"``) windows the watermark
+    has passed leave the state and later messages for them are dropped.
+    """
+    # The watermark is set after deduplication, whose output carries no
+    # event-time metadata of its own.
+    orders = M.parse_orders(_with_lateness(M.dedupe_messages(messages, dedupe_within), lateness))
     return M.sliding_windows(orders, size, slide).drop("sales")
 
 
@@ -41,10 +51,11 @@ GROUP BY window(timestamp, '{size}', '{slide}'), province_id
 
 
 def window_sql(spark: SparkSession, messages: DataFrame, view: str = "order_stream",
-               size: str = "6 seconds", slide: str = "4 seconds") -> DataFrame:
+               size: str = "6 seconds", slide: str = "4 seconds",
+               lateness: str | None = None) -> DataFrame:
     """Orders and sales per province and sliding window, as SQL over a named
-    streaming view of the parsed orders."""
-    M.parse_orders(M.dedupe_messages(messages)).createOrReplaceTempView(view)
+    streaming view of the parsed orders (``lateness`` as in :func:`sliding_counts`)."""
+    M.parse_orders(_with_lateness(M.dedupe_messages(messages), lateness)).createOrReplaceTempView(view)
     return spark.sql(WINDOW_SQL.format(view=view, size=size, slide=slide))
 
 

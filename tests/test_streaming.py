@@ -121,3 +121,20 @@ def test_offset_range_dedupe_is_exact_across_batches(spark):
                sink_path=out)
     got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert got == sorted((o % 2, o) for o in seen)
+
+
+def test_sliding_windows_with_lateness_drop_windows_behind_the_watermark(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="win-late-")
+    src = os.path.join(root, "src")
+    t = dt.datetime(2025, 1, 1, 0, 10, 0)
+    _land(spark, src, "b1", [(0, "a,7,1", t)])
+    _land(spark, src, "b2", [(1, "b,7,1", t + dt.timedelta(seconds=1))])
+    # Made up: 40 s older than the newest message, with 10 s of allowed lateness.
+    _land(spark, src, "b3", [(2, "c,7,1", t - dt.timedelta(seconds=40))])
+    out = os.path.join(root, "out")
+    run_to_end(J.sliding_counts(_stream(spark, src), lateness="10 seconds"),
+               os.path.join(root, "ck"), "update", foreach_batch=batch_folder_writer(out))
+    final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    starts = sorted(r.window_start for r in final.collect())
+    assert all(s >= t - dt.timedelta(seconds=10) for s in starts)
