@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -84,8 +85,8 @@ def _brute_force_bulk(requests):
             if isinstance(v, bool):
                 return None
             if isinstance(v, int):
-                return v
-            return int(v) if isinstance(v, str) and v.lstrip("-").isdigit() else None
+                return v if -2**31 <= v < 2**31 else None
+            return int(v) if isinstance(v, str) and re.fullmatch("[0-9]+", v) else None
         return v if isinstance(v, str) else json.dumps(v)
 
     return {d: tuple(typed(f, doc[f]) for f in fields) for d, doc in docs.items()}
@@ -96,7 +97,8 @@ def test_bulk_requests_match_sequential_application(spark):
     # Made-up requests, including broken bodies and updates of missing documents.
     bodies = ['{"id": 1, "name": "Ann", "age": 30, "sex": 1}', '{"age": "41"}', '{"name": null}',
               '{"say": "hi there", "extra": 5}', '{"age": 3.5}', '{"id": "x"}', '{"name": "B',
-              '[1, 2]', '{"address": "Main 1", "email": "e@x.example"}', '{}']
+              '[1, 2]', '{"address": "Main 1", "email": "e@x.example"}', '{}',
+              '{"age": "-5", "sex": -1, "id": 4.0}', '{"id": 99999999999, "age": " 7"}']
     reqs = []
     for seq in range(400):
         op = rng.choice(["index", "update", "update", "delete"])
