@@ -232,3 +232,15 @@ def test_array_column_helpers(spark):
     m = spark.createDataFrame([({1: 2.0, 0: 5.0},)], "m MAP<INT, DOUBLE>").select(
         map_put(F.col("m"), 0, 0.0).alias("p"), map_get_or(F.col("m"), 3, -1.0).alias("g")).first()
     assert m.p == {1: 2.0, 0: 0.0} and m.g == -1.0
+
+
+def test_reimporting_the_same_lines_changes_nothing(spark):
+    # Made-up import lines: a repeated line, a key given two names, a short line.
+    lines_df = spark.createDataFrame([("0001,Ann,30",), ("0001,Ann,30",), ("0002,Bo,41",),
+                                      ("0002,Bob,41",), ("0003,Cy",)], "line STRING")
+    first = C.current_cells(C.stamp(C.import_lines(lines_df), 100))
+    table = C.put_cells(C.empty_cells(spark), C.stamp(C.import_lines(lines_df), 100))
+    rerun = C.put_cells(table, C.stamp(C.import_lines(lines_df), 200))
+    rows = sorted((r.row_key, r.qualifier, bytes(r.value), r.version) for r in rerun.collect())
+    assert rows == sorted((r.row_key, r.qualifier, bytes(r.value), r.version) for r in first.collect())
+    assert ("0002", "name", b"Bob", 100) in rows and len(rows) == 4
