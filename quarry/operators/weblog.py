@@ -98,9 +98,11 @@ def daily_unique_visitors_estimate(lines: DataFrame, relative_error: float = 0.0
 
 def hourly_page_views(lines: DataFrame) -> DataFrame:
     """``hour, pv``: valid lines per hour of the log's own local time; lines whose
-    time field does not parse are left out."""
+    time field does not parse are left out. ``hour`` is a wall-clock
+    ``TIMESTAMP_NTZ``, the same whatever the session time zone."""
     ts = F.try_to_timestamp(F.col("time_field"), F.lit("'['dd/MMM/yyyy:HH:mm:ss"))
-    return (parse_access_log(lines).select(F.date_trunc("hour", ts).alias("hour"))
+    hour = F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    return (parse_access_log(lines).select(hour.alias("hour"))
             .where(F.col("hour").isNotNull())
             .groupBy("hour").agg(F.count(F.lit(1)).alias("pv")))
 
