@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int32_big_endian, int32_to_bytes
-from quarry.functions.text import split_drop_trailing, trim_control, utf8_bytes, utf8_lossy, utf8_or_null
+from quarry.functions.text import (split_drop_trailing, trim_control, utf8_bytes, utf8_lossy,
+                                   utf8_or_null)
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL_KEY + ["value", "version"]
@@ -30,6 +31,7 @@ CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value BINARY, ve
 
 
 def empty_cells(spark: SparkSession) -> DataFrame:
+    """A cell table with no cells (what a table that does not exist yet holds)."""
     return spark.createDataFrame([], CELL_SCHEMA)
 
 

@@ -24,7 +24,8 @@ def parse_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     f = split_whitespace(trim_control(F.col(line)))
     return (lines.select(f.alias("f"))
             .where(F.size("f") == 2)
-            .select(F.get(F.col("f"), 0).alias("key"), int_or_null(F.get(F.col("f"), 1), "int").alias("score"))
+            .select(F.get(F.col("f"), 0).alias("key"),
+                    int_or_null(F.get(F.col("f"), 1), "int").alias("score"))
             .where(F.col("score").isNotNull()))
 
 
