@@ -7,6 +7,7 @@ the same functions run unchanged on a batch DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,13 @@ GROUP BY window(timestamp, '{size}', '{slide}'), province_id
 """
 
 
-def window_sql(spark: SparkSession, messages: DataFrame, view: str = "order_stream",
+def window_sql(spark: SparkSession, messages: DataFrame, view: str | None = None,
                size: str = "6 seconds", slide: str = "4 seconds",
                lateness: str | None = None) -> DataFrame:
     """Orders and sales per province and sliding window, as SQL over a named
-    streaming view of the parsed orders (``lateness`` as in :func:`sliding_counts`)."""
+    streaming view of the parsed orders (``lateness`` as in :func:`sliding_counts`).
+    The view is named per call unless ``view`` is given."""
+    view = view or f"order_stream_{uuid.uuid4().hex[:8]}"
     M.parse_orders(_with_lateness(M.dedupe_messages(messages), lateness)).createOrReplaceTempView(view)
     return spark.sql(WINDOW_SQL.format(view=view, size=size, slide=slide))
 
