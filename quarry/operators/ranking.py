@@ -36,7 +36,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """A 1-based, gapless position of every row in a total ``order``, fully distributed."""
+    """A 1-based, gapless position of every row in a total ``order``, fully distributed.
+
+    The partition sizes and the in-partition numbering both read the one
+    range-partitioned shuffle of the sort (Spark reuses the exchange), whose
+    bounds are fixed once; a lost map output is recomputed with the same
+    bounds, so every row keeps its partition and the ranks stay consistent.
+    """
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
