@@ -32,8 +32,13 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
     return reader.load(folder)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A named Parquet table of a data folder read as a stream (schema from its footer)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files: int | None = None) -> DataFrame:
+    """A named Parquet table of a data folder read as a stream (schema from its footer).
+
+    Without ``max_files`` a run over available input takes all of it in as few
+    micro-batches as the source allows; a cap splits it into more, smaller ones.
+    """
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
