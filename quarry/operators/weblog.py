@@ -8,7 +8,7 @@ fewer than 11 fields cannot hold a referrer and are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_whitespace, trim_control
@@ -96,13 +96,33 @@ def daily_unique_visitors_estimate(lines: DataFrame, relative_error: float = 0.0
             .agg(F.approx_count_distinct("ip", relative_error).cast("double").alias("visitors_est")))
 
 
+# English month abbreviations as the log's time field writes them, January first.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
+                       "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def local_hour(time_field: Column) -> Column:
+    """The wall-clock hour of a ``[dd/Mon/yyyy:HH:mm:ss`` field as a
+    ``TIMESTAMP_NTZ``; null when the field does not parse. Built from the
+    field's own digits, so no time zone (and no daylight-saving gap) applies."""
+    pattern = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):\d{2}:\d{2}$"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(time_field, pattern, i)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.initcap(part(2)))
+    valid = F.try_to_timestamp(time_field, F.lit("'['dd/MMM/yyyy:HH:mm:ss")).isNotNull()
+    hour = F.try_make_timestamp_ntz(part(3).try_cast("int"), month.cast("int"),
+                                    part(1).try_cast("int"), part(4).try_cast("int"),
+                                    F.lit(0), F.lit(0))
+    return F.when(valid, hour)
+
+
 def hourly_page_views(lines: DataFrame) -> DataFrame:
     """``hour, pv``: valid lines per hour of the log's own local time; lines whose
     time field does not parse are left out. ``hour`` is a wall-clock
     ``TIMESTAMP_NTZ``, the same whatever the session time zone."""
-    ts = F.try_to_timestamp(F.col("time_field"), F.lit("'['dd/MMM/yyyy:HH:mm:ss"))
-    hour = F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
-    return (parse_access_log(lines).select(hour.alias("hour"))
+    return (parse_access_log(lines).select(local_hour(F.col("time_field")).alias("hour"))
             .where(F.col("hour").isNotNull())
             .groupBy("hour").agg(F.count(F.lit(1)).alias("pv")))
 

@@ -83,3 +83,14 @@ def test_per_batch_word_counts_do_not_carry_over(spark):
     b2 = J.batch_word_counts(_lines(spark, ["a"]), 1)
     got = sorted(tuple(r) for r in b1.unionByName(b2).collect())
     assert got == [("a", 1, 1), ("a", 2, 0), ("b", 1, 0)]
+
+
+def test_local_hour_ignores_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = _lines(spark, ["[09/Mar/2025:02:30:15", "[31/Feb/2025:01:00:00", "[x]", "[10/Mar/2025:23:59:59"])
+        got = [r.h for r in df.select(weblog.local_hour(F.col("line")).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2025, 3, 9, 2), None, None, dt.datetime(2025, 3, 10, 23)]
