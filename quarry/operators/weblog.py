@@ -89,8 +89,7 @@ def daily_unique_visitors_estimate(lines: DataFrame, relative_error: float = 0.0
     day, so memory does not grow with the number of visitors.
     """
     parsed = parse_access_log(lines)
-    ts = F.try_to_timestamp(F.col("time_field"), F.lit("'['dd/MMM/yyyy:HH:mm:ss"))
-    return (parsed.select(F.to_date(ts).alias("day"), "ip")
+    return (parsed.select(F.to_date(local_hour(F.col("time_field"))).alias("day"), "ip")
             .where(F.col("day").isNotNull())
             .groupBy("day")
             .agg(F.approx_count_distinct("ip", relative_error).cast("double").alias("visitors_est")))
