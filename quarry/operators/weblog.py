@@ -86,44 +86,83 @@ def daily_unique_visitors_estimate(lines: DataFrame, relative_error: float = 0.0
 
     ``relative_error`` is the sketch's standard error; 0.01 keeps estimates
     well inside 5% of the exact count. Each task keeps one small sketch per
-    day, so memory does not grow with the number of visitors.
+    day, so memory does not grow with the number of visitors. Lines are
+    grouped by their day text; only the grouped keys are turned into dates.
     """
-    parsed = parse_access_log(lines)
-    return (parsed.select(F.to_date(local_hour(F.col("time_field"))).alias("day"), "ip")
-            .where(F.col("day").isNotNull())
-            .groupBy("day")
-            .agg(F.approx_count_distinct("ip", relative_error).cast("double").alias("visitors_est")))
+    per_key = (parse_access_log(lines).select(day_key(F.col("time_field")).alias("k"), "ip")
+               .groupBy("k")
+               .agg(F.approx_count_distinct("ip", relative_error).cast("double").alias("visitors_est")))
+    return _keep_keyed(per_key.select(key_to_day(F.col("k")).alias("day"), "visitors_est"),
+                       "day", "visitors_est")
 
 
 # English month abbreviations as the log's time field writes them, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
+# A well-formed time field: day, month name, year, hour 00-23, minute and second 00-59.
+_TIME_SHAPE = (r"^\[[0-9]{2}/(" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}"
+               r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+
+
+def _key(time_field: Column, length: int) -> Column:
+    """The leading ``length`` characters after ``[`` of a well-formed field."""
+    return F.when(time_field.rlike(_TIME_SHAPE), F.substring(time_field, 2, length))
+
+
+def hour_key(time_field: Column) -> Column:
+    """``dd/Mon/yyyy:HH`` of a well-formed time field, else null. A cheap per-line
+    grouping key: the calendar checks run later, on the grouped keys only."""
+    return _key(time_field, 14)
+
+
+def day_key(time_field: Column) -> Column:
+    """``dd/Mon/yyyy`` of a well-formed time field, else null."""
+    return _key(time_field, 11)
+
+
+def _key_date_text(key: Column) -> Column:
+    """``yyyy-MM-dd`` text of a key that starts with ``dd/Mon/yyyy``."""
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1)
+                            for x in (F.lit(m), F.lit(f"{i:02d}"))])
+    return F.concat_ws("-", F.substring(key, 8, 4), F.try_element_at(months, F.substring(key, 4, 3)),
+                       F.substring(key, 1, 2))
+
+
+def key_to_hour(key: Column) -> Column:
+    """The wall-clock hour of an :func:`hour_key` as ``TIMESTAMP_NTZ``; null for
+    impossible dates such as 31 February. No time zone applies."""
+    text = F.concat(_key_date_text(key), F.lit(" "), F.substring(key, 13, 2), F.lit(":00:00"))
+    return text.try_cast("timestamp_ntz")
+
+
+def key_to_day(key: Column) -> Column:
+    """The calendar day of a :func:`day_key`; null for impossible dates."""
+    return _key_date_text(key).try_cast("date")
+
+
+def _keep_keyed(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows whose converted key is not null. The test also reads the aggregated
+    value, so the optimizer keeps it after the aggregate (on the grouped keys)
+    instead of pushing the key conversion down to every log line."""
+    return df.where(F.when(F.col(value) > F.lit(-1), F.col(key)).isNotNull())
+
 
 def local_hour(time_field: Column) -> Column:
     """The wall-clock hour of a ``[dd/Mon/yyyy:HH:mm:ss`` field as a
     ``TIMESTAMP_NTZ``; null when the field does not parse. Built from the
     field's own digits, so no time zone (and no daylight-saving gap) applies."""
-    pattern = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):\d{2}:\d{2}$"
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(time_field, pattern, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.initcap(part(2)))
-    valid = F.try_to_timestamp(time_field, F.lit("'['dd/MMM/yyyy:HH:mm:ss")).isNotNull()
-    hour = F.try_make_timestamp_ntz(part(3).try_cast("int"), month.cast("int"),
-                                    part(1).try_cast("int"), part(4).try_cast("int"),
-                                    F.lit(0), F.lit(0))
-    return F.when(valid, hour)
+    return key_to_hour(hour_key(time_field))
 
 
 def hourly_page_views(lines: DataFrame) -> DataFrame:
     """``hour, pv``: valid lines per hour of the log's own local time; lines whose
     time field does not parse are left out. ``hour`` is a wall-clock
-    ``TIMESTAMP_NTZ``, the same whatever the session time zone."""
-    return (parse_access_log(lines).select(local_hour(F.col("time_field")).alias("hour"))
-            .where(F.col("hour").isNotNull())
-            .groupBy("hour").agg(F.count(F.lit(1)).alias("pv")))
+    ``TIMESTAMP_NTZ``, the same whatever the session time zone. Lines are
+    counted per hour text first; only those keys become timestamps."""
+    per_key = (parse_access_log(lines).select(hour_key(F.col("time_field")).alias("k"))
+               .groupBy("k").agg(F.count(F.lit(1)).alias("pv")))
+    return _keep_keyed(per_key.select(key_to_hour(F.col("k")).alias("hour"), "pv"), "hour", "pv")
 
 
 def distinct_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
