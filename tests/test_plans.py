@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import functions as F
 
-from tests.conftest import plan_text
-from quarry.operators import cells as C, ranking, scores, lines as L, weblog
+from quarry.operators import cells as C, lines as L, ranking, scores, weblog
 from quarry.session import read_table
+from tests.conftest import plan_text
 
 
 def _plan(df) -> str:
@@ -48,3 +47,12 @@ def test_values_by_key_shuffles_counted_pairs(spark):
     plan = _plan(out)
     assert "partial_count" in plan
     assert out.first().scores == [1] * 50 + [2] * 50
+
+
+def test_log_time_keys_are_converted_after_the_aggregate(spark, sf001):
+    lines = read_table(spark, sf001, "access_log")
+    for df in (weblog.hourly_page_views(lines), weblog.daily_unique_visitors_estimate(lines)):
+        plan = plan_text(df, "simple").splitlines()
+        key_filter = next(i for i, line in enumerate(plan) if "Filter" in line and "try_cast" in line)
+        shuffle = next(i for i, line in enumerate(plan) if "Exchange" in line)
+        assert key_filter < shuffle
