@@ -138,3 +138,27 @@ def test_sliding_windows_with_lateness_drop_windows_behind_the_watermark(spark):
     final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
     starts = sorted(r.window_start for r in final.collect())
     assert all(s >= t - dt.timedelta(seconds=10) for s in starts)
+
+
+def test_intake_cap_changes_batches_not_the_accounting(spark):
+    import datetime as dt
+    from quarry.operators import messages as M
+    root = tempfile.mkdtemp(prefix="cap-")
+    src = os.path.join(root, "src")
+    t0 = dt.datetime(2025, 3, 3)
+    # Made-up messages in three files, with a copy of offset 1 redelivered later.
+    _land(spark, src, "f1", [(0, "a,1,1", t0), (1, "b,1,1", t0)])
+    _land(spark, src, "f2", [(2, "c,1,1", t0), (1, "b,1,1", t0)])
+    _land(spark, src, "f3", [(3, "d,1,1", t0)])
+    results = {}
+    for cap in (1, None):
+        out = os.path.join(root, f"out-{cap}")
+        q = run_to_end(M.partition_accounting(M.dedupe_messages(
+            file_stream(spark, src + "/*", MESSAGE_SCHEMA, max_files=cap))),
+            os.path.join(root, f"ck-{cap}"), "complete", foreach_batch=batch_folder_writer(out))
+        batches = len([p for p in q.recentProgress if p["numInputRows"] > 0])
+        final = last_batch(read_batches(
+            spark, out, "partition INT, messages BIGINT, first_offset BIGINT, last_offset BIGINT"))
+        results[cap] = (batches, sorted(map(tuple, final.collect())))
+    assert results[1][0] == 3 and results[None][0] == 1
+    assert results[1][1] == results[None][1] == [(0, 4, 0, 3)]
