@@ -12,6 +12,8 @@ from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import quality_verdicts
+from quarry.llm.suffix_array import remove_repeated_bytes
+from quarry.llm.suffix_trees import remove_repeated_passages
 from quarry.llm.token_counts import token_counts
 from quarry.session import fresh_dir, read_table
 
@@ -21,6 +23,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of all documents once strings of 400 bytes that occur twice are gone."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records and report what the archive holds."""
     folder = fresh_dir(spark, "warc")
@@ -42,6 +51,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_sure")
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of all documents once passages of 50 words keep their first document only."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of identical documents and the row that stays of each."""
     return exact_groups(read_table(spark, data_dir, "documents"))
