@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.archive import read_archive, write_archive
 from quarry.llm.exact_dedup import exact_groups
+from quarry.llm.jaccard import similar_groups
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import quality_verdicts
@@ -58,6 +59,11 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of identical documents and the row that stays of each."""
     return exact_groups(read_table(spark, data_dir, "documents"))
