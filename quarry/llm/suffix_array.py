@@ -43,7 +43,7 @@ def repeated_windows(group: list[Segment], window: int) -> Iterator[tuple[Segmen
                 yield segment, segment.before - top, min(segment.before - low, segment.windows - 1), segment.first
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 2000,
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 50_000,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
