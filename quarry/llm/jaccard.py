@@ -26,6 +26,7 @@ from quarry.llm.repeats import with_row_key
 from quarry.session import fresh_dir
 
 BUCKETS = 1 << 18  # n-grams are counted by the first 18 bits of their hash, in a table of fixed size
+BROADCAST_ROWS = 1_000_000  # rows of two numbers, some 50 MB; more than that is joined by a shuffle
 RANGES = 24  # the suffix filter compares how many n-grams fall into each of these hash ranges
 
 
@@ -111,25 +112,46 @@ def _filtered(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return met.join(sides[0], "a").join(sides[1], "b").where(apart <= allowed).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar."""
+def _verified(pairs: DataFrame, source: DataFrame, classes: DataFrame, n: int, percent: int,
+              folder: str) -> DataFrame:
+    """The pairs whose full sets are similar. Only texts that occur in a pair are kept for it."""
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    classes.select("class", "row").join(wanted, "class").write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
+    if wanted.count() <= BROADCAST_ROWS:  # then texts need not be shuffled to find those wanted
+        wanted = F.broadcast(wanted)
+    (source.join(wanted, "row").select("class", "text")
+     .dropDuplicates(["class"]).write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a.to_pylist(), b.to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = ngram_set(x, n), ngram_set(y, n)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
     udf = F.arrow_udf(similar, "boolean")
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("a_grams")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("b_grams")), "b")
-            .where(udf("a_grams", "b_grams")).select("a", "b"))
+    return (pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("a_text")), "a")
+            .join(texts.select(F.col("class").alias("b"), F.col("text").alias("b_text")), "b")
+            .where(udf("a_text", "b_text")).select("a", "b"))
+
 
+def _heads(grams: DataFrame, count: int) -> DataFrame:
+    """``count`` classes of each n-gram, the same ones wherever they occur."""
+    ranked = [F.min(F.struct(F.xxhash64("class", F.lit(k)), "class", "size", "pos", "root"))
+              for k in range(count)]
+    return (grams.groupBy("gram").agg(F.array(*ranked).alias("heads"))
+            .select("gram", F.explode("heads").alias("head")).select("gram", "head.*"))
 
-def _other(side: DataFrame, *extra: str) -> DataFrame:
-    return side.select("gram", F.col("class").alias("other"), F.col("size").alias("other_size"),
-                       F.col("pos").alias("other_pos"), *(F.col(c).alias(f"other_{c}") for c in extra))
+
+def _others(side: DataFrame, *extra: str) -> DataFrame:
+    return side.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("size", "pos", "root", *extra)),
+                       F.col("class").alias("other"))
 
 
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, leaders: int = 3,
@@ -162,34 +184,28 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, leaders: int
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [ngram_set(t, n).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())],
-                                             names=["class", "grams"])
-
-    (source.join(classes.select("class", "row"), "row").select("class", "text")
-     .mapInArrow(to_sets, "class bigint, grams binary").dropDuplicates(["class"])
-     .write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    ranked = [F.min(F.struct(F.xxhash64("class", F.lit(k)), "class", "size", "pos")) for k in range(leaders)]
-    heads = (grams.groupBy("gram").agg(F.array(*ranked).alias("heads"))
-             .select("gram", F.explode("heads").alias("head")).select("gram", "head.class", "head.size", "head.pos"))
-    links = _verified(_filtered(grams.join(_other(heads), "gram"), classes, percent), sets, percent)
-    links.write.parquet(f"{folder}/links/part=0")
-    first = components(spark.read.parquet(f"{folder}/links/part=0"))
-
-    # Pairs between components: of each n-gram, all classes outside its largest component meet the others.
-    placed = (grams.join(first, F.col("class") == F.col("node"), "left")
-              .select("gram", "class", "size", "pos", F.coalesce("root", "class").alias("root")))
-    homes = (placed.groupBy("gram", "root").agg(F.count("*").alias("n")).groupBy("gram")
-             .agg(F.max(F.struct("n", "root")).alias("home"), F.count("*").alias("roots"))
-             .where("roots > 1").select("gram", F.col("home.root").alias("home")))
-    outside = placed.join(homes, "gram").where("root <> home").drop("home")
-    crossing = outside.join(_other(placed, "root"), "gram").where("root <> other_root")
-    _verified(_filtered(crossing, classes, percent), sets, percent).write.parquet(f"{folder}/links/part=1")
-    grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
+    # First every class meets a few leaders of each n-gram, then those left outside the largest
+    # component meet all classes of other components.
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "gram")))
+    prefixes = grams.groupBy("class").agg(in_order.getField("gram").alias("shared"))
+    grouped = spark.createDataFrame([], "node bigint, root bigint")
+    for step, heads in enumerate((leaders, None)):
+        placed = (grams.join(grouped, F.col("class") == F.col("node"), "left")
+                  .select("gram", "class", "size", "pos", F.coalesce("root", "class").alias("root")))
+        homes = (placed.groupBy("gram", "root").agg(F.count("*").alias("n")).groupBy("gram")
+                 .agg(F.max(F.struct("n", "root")).alias("home"), F.count("*").alias("roots"))
+                 .where("roots > 1").select("gram", F.col("home.root").alias("home")))
+        mixed = placed.join(homes, "gram")
+        outside = mixed.where("root <> home").drop("home")
+        if heads:
+            met = outside.join(_others(_heads(mixed, heads)), "gram").where("root <> other_root")
+        else:  # each pair once, at the first n-gram that both index
+            first = F.element_at(F.array_intersect("shared", "other_shared"), 1) == F.col("gram")
+            met = (outside.join(prefixes, "class").join(_others(mixed.join(prefixes, "class"), "shared"), "gram")
+                   .where((F.col("root") != F.col("other_root")) & first))
+        links = _verified(_filtered(met, classes, percent), source, classes, n, percent, f"{folder}/{step}")
+        links.write.parquet(f"{folder}/links/step={step}")
+        grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
 
     roots = rows.join(grouped, F.col("class") == F.col("node"), "left").select(
         "id", "size", "class", F.coalesce("root", "class").alias("root"))
