@@ -12,6 +12,7 @@ from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.jaccard import similar_groups
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
+from quarry.llm.piece_lattice import decode_ids, encode_texts
 from quarry.llm.quality import quality_verdicts
 from quarry.llm.suffix_array import remove_repeated_bytes
 from quarry.llm.suffix_trees import remove_repeated_passages
@@ -69,6 +70,14 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(read_table(spark, data_dir, "documents"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of all documents, and whether they decode to the text again."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    found = encode_texts(read_table(spark, data_dir, "documents"), path)
+    same = decode_ids(F.col("ids"), path) == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents for the 32k piece vocabulary."""
     return token_counts(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
