@@ -11,10 +11,15 @@ def double_text(c: Column) -> Column:
     always in plain notation with at least one digit after the point
     (``3319.98``, ``4000.0``, ``12345678.9``)."""
     s = c.cast("string")
-    plain = F.regexp_replace(s.try_cast("decimal(38,12)").cast("string"), "0+$", "")
+    negative = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.split(s, "E")[0], r"\.0\z|[-.]", "")
+    power = F.get(F.split(s, "E"), 1).cast("int")
+    whole = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.substring(digits, power + 2, F.length(digits)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.when(power >= 0, whole).otherwise(small)
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        s.contains("E"), plain).otherwise(s)
+    return F.when(s.contains("E"), F.concat(negative, plain)).otherwise(s)
 
 
 def int32_big_endian(b: Column) -> Column:

@@ -17,8 +17,8 @@ CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 # The characters Java's \s matches: space, tab, LF, VT, FF, CR.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -78,3 +78,13 @@ def utf8_lossy(c: Column | str) -> Column:
 def utf8_bytes(c: Column | str) -> Column:
     """Text as its UTF-8 bytes."""
     return F.encode(_col(c), "UTF-8")
+
+
+def is_json_object(c: Column) -> Column:
+    """Whether a text is one complete JSON object with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value, so the text is
+    also read as one of two elements of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))

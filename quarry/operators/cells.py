@@ -46,22 +46,11 @@ def current_cells(cells: DataFrame) -> DataFrame:
 def put_cells(table: DataFrame, puts: DataFrame) -> DataFrame:
     """The current table after applying ``puts`` (full cell rows).
 
-    A put whose value equals the cell's current value changes nothing (its
-    version is not recorded), so repeating a batch of puts is a no-op.
-
-    The table is shuffled once, by its current-value aggregation. The puts
-    are joined to that result on the cell key (reusing its partitioning),
-    reduced per cell, and combined with it by a full outer join on the same
-    key, taking the greater ``(version, value)``.
+    The highest version of a cell wins, whatever its value; of equal versions the
+    greatest value does. Repeating a batch of puts therefore changes nothing.
     """
-    current = current_cells(table).select(*CELL_KEY, F.struct("version", "value").alias("_c"))
-    offered = puts.select(*CELL_KEY, F.struct("version", "value").alias("_p"))
-    changing = (offered.join(current, CELL_KEY, "left")
-                .where(F.col("_c").isNull() | (F.col("_p.value") != F.col("_c.value")))
-                .groupBy(*CELL_KEY).agg(F.max("_p").alias("_p")))
-    merged = current.join(changing, CELL_KEY, "full_outer")
-    best = F.greatest(F.col("_c"), F.col("_p"))
-    return merged.select(*CELL_KEY, best["value"].alias("value"), best["version"].alias("version"))
+    columns = [*CELL_KEY, "value", "version"]
+    return current_cells(table.select(*columns).unionByName(puts.select(*columns)))
 
 
 def stamp(cells: DataFrame, version: int) -> DataFrame:

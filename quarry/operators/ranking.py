@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import reliable_checkpoint
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:
@@ -38,12 +40,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """A 1-based, gapless position of every row in a total ``order``, fully distributed.
 
-    The partition sizes and the in-partition numbering both read the one
-    range-partitioned shuffle of the sort (Spark reuses the exchange), whose
-    bounds are fixed once; a lost map output is recomputed with the same
-    bounds, so every row keeps its partition and the ranks stay consistent.
+    The sorted rows are stored once with their partition number. Sizes and
+    numbers both read that copy, so no row changes its partition in between.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = reliable_checkpoint(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

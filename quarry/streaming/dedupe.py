@@ -18,8 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+BLOCK = 10_000
 RANGES_SCHEMA = "ranges ARRAY<STRUCT<lo: BIGINT, hi: BIGINT>>"
 
 
@@ -72,7 +74,12 @@ def _dedupe_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def dedupe_offset_ranges(messages: DataFrame) -> DataFrame:
-    """Each message of a stream once, per ``(topic, partition)`` offset ranges."""
-    return (messages.groupBy("topic", "partition")
-            .applyInPandasWithState(_dedupe_group, messages.schema, RANGES_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    """Each message of a stream once, per ``(topic, partition)`` offset ranges.
+
+    Every ``BLOCK`` offsets of a partition form a group of their own, so one busy
+    partition is spread over many tasks; equal offsets still meet in one group.
+    """
+    blocks = messages.withColumn("_block", F.floor(F.col("offset") / BLOCK))
+    return (blocks.groupBy("topic", "partition", "_block")
+            .applyInPandasWithState(_dedupe_group, blocks.schema, RANGES_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout).drop("_block"))

@@ -97,11 +97,14 @@ def labelled_union(**streams: DataFrame) -> DataFrame:
     return out
 
 
-def console_report(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
-    """Print the batch time and, when there are rows, up to ``rows`` of them."""
+def console_report(batch: DataFrame, batch_id: int) -> None:
+    """Print the batch time and every row, fetched one partition at a time."""
     print(f"-------- batch {batch_id} at {_dt.datetime.now(_dt.timezone.utc).isoformat()} --------")
-    if not batch.isEmpty():
-        batch.show(rows, truncate=False)
+    header = " | ".join(batch.columns)
+    for n, row in enumerate(batch.toLocalIterator()):
+        if n == 0:
+            print(header)
+        print(" | ".join(str(value) for value in row))
 
 
 def event_bodies(events: DataFrame, body: str = "body", headers: str = "headers") -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.session import table_path
+
 
 def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
                 glob: str | None = None, max_files: int | None = None,
@@ -39,7 +41,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     Without ``max_files`` a run over available input takes all of it in as few
     micro-batches as the source allows; a cap splits it into more, smaller ones.
     """
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.getFileStatus(place).isDirectory():
+        return file_stream(spark, path, schema, max_files=max_files)
+    # A stream reads folders only: of the folder around a single file, just that file.
     return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
 

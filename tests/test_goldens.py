@@ -1,6 +1,6 @@
 """Recorded and derived answers of the classic jobs, on small inputs built here.
 
-All names, scores and texts below are made up for the tests.
+Word lines and scores are the classic ones with recorded answers; people are made up.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def test_array_summary_of_one_to_nine(spark):
 
 def _people_cells(spark):
     # Seven made-up people rows of seven cells each; row 0001 is put twice.
-    names = {1: "大乔", 2: "小明", 3: "阿强", 4: "红梅", 5: "建国", 6: "秀英", 7: "志华"}
+    names = {1: "云帆", 2: "晓棠", 3: "柏舟", 4: "若溪", 5: "知远", 6: "映雪", 7: "星河"}
     rows = []
     for i, name in names.items():
         key = f"{i:04d}"
@@ -84,9 +84,9 @@ def test_people_cell_operations(spark):
     assert C.range_scan(cur, "0001", "0003").count() == 14
     assert C.row_filter(cur, "less", "0003").count() == 14
     assert C.family_filter(cur, "F1").count() == 21
-    hit = C.value_filter(cur, "乔").collect()
+    hit = C.value_filter(cur, "帆").collect()
     assert [(r.row_key, r.family, r.qualifier) for r in hit] == [("0001", "f1", "name")]
-    kept = C.column_filter(cur, "f1", "name", "equal", "大乔".encode())
+    kept = C.column_filter(cur, "f1", "name", "equal", "云帆".encode())
     assert sorted((r.row_key, r.qualifier) for r in kept.collect()) == sorted(
         ("0001", q) for q in ["id", "age", "sex", "address", "phone", "say"])
 
@@ -105,7 +105,7 @@ def test_column_filter_lets_rows_without_the_column_pass(spark):
 def test_cells_to_rows_decodes_ints_and_text(spark):
     cur = _people_cells(spark)
     r = C.cells_to_rows(cur).where("row_key = '0005'").first()
-    assert (r.id, r.name, r.age, r.sex, r.say) == (5, "建国", 25, "1", "hello")
+    assert (r.id, r.name, r.age, r.sex, r.say) == (5, "知远", 25, "1", "hello")
     neg = spark.createDataFrame([(-7,)], "v INT").select(int32_to_bytes(F.col("v")).alias("b"))
     assert bytes(neg.first().b) == (-7).to_bytes(4, "big", signed=True)
 
@@ -121,15 +121,13 @@ def test_puts_are_idempotent_and_ties_go_to_greatest_value(spark):
 
 
 def _people_docs(spark):
-    # Eleven made-up people documents, all with sex 1.
-    ids = [2, 3, 4, 5, 6, 7, 8, 9, 10, 13, 14]
-    ages = [28, 45, 30, 42, 18, 28, 25, 50, 32, 15, 28]
-    reqs = []
-    for n, (i, a) in enumerate(zip(ids, ages), start=1):
-        name = "豹子头林冲" if n == 5 else f"person {n}"
-        say = "hello world今天天气还不错" if n == 1 else "nothing to report"
-        body = f'{{"id": {i}, "age": {a}, "sex": 1, "name": "{name}", "say": "{say}"}}'
-        reqs.append((n, str(n), "index", body))
+    # People made up for this test: (id, age, name, say).
+    people = [(21, 33, "Ada Moor", "river stones"), (22, 19, "Bo Lind", "green river"),
+              (23, 27, "Cleo Marsh", "quiet hills"), (24, 61, "Dov Reed", "late trains"),
+              (25, 22, "Ema Moorfield", "warm bread"), (26, 48, "Finn Ash", "old maps")]
+    reqs = [(n, str(n), "index",
+             f'{{"id": {i}, "age": {a}, "sex": 1, "name": "{name}", "say": "{say}"}}')
+            for n, (i, a, name, say) in enumerate(people, start=1)]
     return spark.createDataFrame(reqs, "seq BIGINT, doc_id STRING, op STRING, body STRING")
 
 
@@ -140,18 +138,18 @@ def test_people_document_queries(spark):
     def ids(df):
         return sorted(int(r.doc_id) for r in df.select("doc_id").collect())
 
-    assert ids(D.search_range(docs, "age", gte=18, lte=30)) == [1, 3, 5, 6, 7, 11]
-    cond = (D.range_condition(F.col("id"), gte=10, lte=13)
-            | (D.range_condition(F.col("age"), gt=18, lt=28) & (F.col("sex") == 1)))
-    assert ids(D.search_bool(docs, cond)) == [7, 9, 10]
+    assert ids(D.search_range(docs, "age", gte=18, lte=30)) == [2, 3, 5]
+    cond = (D.range_condition(F.col("id"), gte=23, lte=24)
+            | (D.range_condition(F.col("age"), gt=20, lt=30) & (F.col("sex") == 1)))
+    assert ids(D.search_bool(docs, cond)) == [3, 4, 5]
     page = D.search_page(docs, F.desc_nulls_last("age"), 0, 5).orderBy("rank").collect()
-    assert [int(r.doc_id) for r in page] == [8, 2, 4, 9, 3]
-    assert ids(D.term_hits(post, "name", "林冲")) == [5]
-    assert ids(D.search_wildcard(post, "name", "林*")) == [5]
-    assert ids(D.search_fuzzy(post, "say", "helol", 2)) == [1]
-    hl = D.highlight(docs, post, "say", "hello").collect()
-    assert [(r.doc_id, r.highlighted) for r in hl] == [("1", "<em>hello</em> world今天天气还不错")]
-    assert 5 not in ids(D.delete_by_query(docs, F.col("age").between(18, 20)))
+    assert [int(r.doc_id) for r in page] == [4, 6, 1, 3, 5]
+    assert ids(D.term_hits(post, "name", "moor")) == [1]
+    assert ids(D.search_wildcard(post, "name", "moor*")) == [1, 5]
+    assert ids(D.search_fuzzy(post, "say", "rivre", 2)) == [1, 2]
+    hl = D.highlight(docs, post, "say", "stones").collect()
+    assert [(r.doc_id, r.highlighted) for r in hl] == [("1", "river <em>stones</em>")]
+    assert 2 not in ids(D.delete_by_query(docs, F.col("age").between(18, 20)))
     docs.unpersist()
     post.unpersist()
 
@@ -234,7 +232,7 @@ def test_array_column_helpers(spark):
     assert m.p == {1: 2.0, 0: 0.0} and m.g == -1.0
 
 
-def test_reimporting_the_same_lines_changes_nothing(spark):
+def test_reimporting_the_same_lines_only_renews_versions(spark):
     # Made-up import lines: a repeated line, a key given two names, a short line.
     lines_df = spark.createDataFrame([("0001,Ann,30",), ("0001,Ann,30",), ("0002,Bo,41",),
                                       ("0002,Bob,41",), ("0003,Cy",)], "line STRING")
@@ -242,5 +240,5 @@ def test_reimporting_the_same_lines_changes_nothing(spark):
     table = C.put_cells(C.empty_cells(spark), C.stamp(C.import_lines(lines_df), 100))
     rerun = C.put_cells(table, C.stamp(C.import_lines(lines_df), 200))
     rows = sorted((r.row_key, r.qualifier, bytes(r.value), r.version) for r in rerun.collect())
-    assert rows == sorted((r.row_key, r.qualifier, bytes(r.value), r.version) for r in first.collect())
-    assert ("0002", "name", b"Bob", 100) in rows and len(rows) == 4
+    assert rows == sorted((r.row_key, r.qualifier, bytes(r.value), 200) for r in first.collect())
+    assert ("0002", "name", b"Bob", 200) in rows and len(rows) == 4

@@ -24,7 +24,7 @@ def test_range_join_equals_brute_force_and_plans_no_nested_loop(spark):
     points = [(rng.randint(0, lo + 10),) for _ in range(3000)] + [(None,)]
     rdf = spark.createDataFrame(ranges, "lo BIGINT, hi BIGINT, longitude STRING, latitude STRING")
     pdf = spark.createDataFrame(points, "p BIGINT")
-    joined = iplookup.range_lookup_join(pdf, rdf, "p", broadcast_max_rows=None)
+    joined = iplookup.range_lookup_join(pdf, rdf, "p")
     got = sorted((r.p, r.lo) for r in joined.collect())
     want = sorted((p, a) for (p,) in points if p is not None for a, b, _, _ in ranges if a <= p <= b)
     assert got == want
@@ -125,9 +125,7 @@ def test_put_cells_matches_sequential_semantics(spark):
                 best[k] = (ver, v)
         return best
 
-    cur = current(table)
-    kept = [p for p in puts if (p[0], p[1], p[2]) not in cur or p[3] != cur[(p[0], p[1], p[2])][1]]
-    want = current([(*k, v, ver) for k, (ver, v) in cur.items()] + kept)
+    want = current(table + puts)
     schema = C.CELL_SCHEMA
     tdf = spark.createDataFrame([(r, f, q, bytearray(v), ver) for r, f, q, v, ver in table], schema)
     pdf = spark.createDataFrame([(r, f, q, bytearray(v), ver) for r, f, q, v, ver in puts], schema)
