@@ -12,11 +12,42 @@ import re
 from collections.abc import Callable
 
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
 MAX_MEMO = 400_000  # distinct parts remembered per worker, which bounds its memory
 BARE = "\ud800"  # marks a part at the start of a text; never part of valid text
 
+# How byte-level tokenizers split a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Short texts of long-standing characters, which every version of Unicode classes alike:
+# Latin, Cyrillic letters, kana, CJK ideographs and Hangul.
+COMMON_TEXT = re.compile("[\x00-\u0220\u0410-\u044f\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5\uac00-\ud7a3]{1,1000}")
+
+
+def byte_pair_encoder(plan: dict) -> tuple[tiktoken.Encoding, list[int]] | None:
+    """A faster encoder with the merges of a byte-level BPE tokenizer, and the ids of
+    its ranks; None if the model has any rule beyond merges.
+
+    Ranks follow the order of the merges. Every merge must make a new token, so that a
+    token's rank says which merge it stands for.
+    """
+    model = plan["model"]
+    extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type") != "BPE" or any(model.get(x) for x in extras):
+        return None
+    # Printable Latin-1 bytes stand for themselves, the others for characters from U+0100 on.
+    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    merges = ("".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])
+    tokens = [*byte_of, *merges]
+    if len(set(tokens)) < len(tokens) or not all(t in model["vocab"] for t in tokens):
+        return None
+    ranks = {bytes(byte_of[c] for c in t): i for i, t in enumerate(tokens)}
+    return (tiktoken.Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}),
+            [model["vocab"][t] for t in tokens])
+
 
 class PieceEncoder:
     """A SentencePiece model. If no piece has a word mark after another character,
@@ -57,6 +88,7 @@ class ByteLevelEncoder:
                          and not first.get("add_prefix_space") and not plan.get("normalizer"))
         added = [re.escape(t["content"]) for t in plan.get("added_tokens", [])]
         self.special = re.compile("|".join(added) or r"(?!)")
+        self.fast = byte_pair_encoder(plan) if self.cuttable else None
 
     def parts(self, text: str) -> list[str]:
         if not self.cuttable or self.special.search(text):
@@ -67,7 +99,18 @@ class ByteLevelEncoder:
 
     def encode(self, parts: list[str]) -> list[list[int]]:
         texts = [p[1:] if p[:1] == BARE else " " + p for p in parts]
-        return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [self._fast_ids(t) for t in texts]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        encoded = self.model.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        for i, e in zip(rest, encoded):
+            found[i] = e.ids
+        return found
+
+    def _fast_ids(self, text: str) -> list[int] | None:
+        if not self.fast or not COMMON_TEXT.fullmatch(text) or self.special.search(text):
+            return None
+        merges, ids = self.fast
+        return [ids[rank] for rank in merges.encode_ordinary(text)]
 
 
 def load_encoder(name: str, model: bytes) -> PieceEncoder | ByteLevelEncoder:

@@ -53,11 +53,13 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_base: int) -> DataFra
     starts = words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(
         F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
-    matched = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(
-        F.broadcast(pieces), "piece")  # the vocabulary bounds its size
-    lattice = matched.groupBy("word").agg(F.collect_list(F.struct("start", "end", "piece_id", "score")).alias("edges"))
-    joined = words.join(lattice, "word", "left").withColumn("edges", F.coalesce("edges", F.array().cast(
-        "array<struct<start:int,end:int,piece_id:int,score:double>>")))
+    text = F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
+    # The vocabulary bounds the size of the piece table. A character without a piece is an
+    # edge too, so every word has a lattice. Words stay in the task that made them distinct.
+    matched = (spans.withColumn("piece", text).join(F.broadcast(pieces), "piece", "left")
+               .where(F.col("piece_id").isNotNull() | (F.col("end") == F.col("start") + 1)))
+    joined = matched.groupBy("word").agg(
+        F.collect_list(F.struct("start", "end", "piece_id", "score")).alias("edges"))
     cuts = F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size),
                        lambda state, _: _merge(state, F.col("edges")))
     path = joined.withColumn("cuts", cuts)
@@ -67,7 +69,7 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_base: int) -> DataFra
         char = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
         as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda i: (
             F.conv(F.substring(char, i, F.lit(2)), 16, 10).cast("int") + byte_base))
-        return F.when(found.isNull(), as_bytes).otherwise(F.array(found["piece_id"]))
+        return F.when(found["piece_id"].isNull(), as_bytes).otherwise(F.array(found["piece_id"]))
 
     pairs = F.zip_with(F.slice("cuts", F.lit(1), F.size("cuts") - 1), F.slice("cuts", F.lit(2), F.size("cuts") - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -88,12 +90,12 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(id_col, text_col).alias("row"))
     parts = F.split("text", f"(?s)(?<=[^ {MARK}]) (?=.)")
-    words = texts.where(F.length("text") > 0).dropDuplicates(["row"]).select("row", F.posexplode(parts).alias("pos", "part"))
+    words = texts.where(F.length("text") > 0).select("row", F.posexplode(parts).alias("pos", "part"))
     marked = words.select("row", "pos", F.concat(F.lit(MARK), F.replace("part", F.lit(" "), F.lit(MARK))).alias("word"))
     folder = fresh_dir(spark, "lattice")
     encode_words(marked.select("word").distinct(), piece_table(spark, model), byte_base).write.parquet(folder + "/words")
     encoded = (marked.join(spark.read.parquet(folder + "/words"), "word").groupBy("row")
-               .agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
+               .agg(F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("parts"))  # equal rows meet here
                .select(F.col("row").alias("of"), F.flatten(F.col("parts.ids")).alias("ids")))
     return texts.join(encoded, F.col("row") == F.col("of"), "left").select(
         F.col("id").alias(id_col), F.col("text").alias(text_col),
