@@ -253,6 +253,22 @@ def name_index(current: DataFrame, family: str = "f1", qualifier: str = "name")
             .where(F.col("name").isNotNull()))
 
 
+def people_names(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``row_key, name, age, old_name`` of every row of ``after``, an update of
+    ``before``: current ``f1`` values, and the name the row had before."""
+    both = (before.select(*CELL_COLUMNS, F.lit(True).alias("old"))
+            .unionByName(after.select(*CELL_COLUMNS, F.lit(False).alias("old"))))
+
+    def value(qualifier: str, old: bool) -> Column:
+        cell = (F.col("family") == "f1") & (F.col("qualifier") == qualifier) & (F.col("old") == old)
+        return F.max(F.when(cell, F.struct("version", "value")))["value"]
+
+    rows = both.groupBy("row_key").agg(
+        value("name", False).alias("name"), value("age", False).alias("age"), value("name", True).alias("old_name"))
+    return rows.select("row_key", utf8_or_null(F.col("name")).alias("name"), "age",
+                       utf8_or_null(F.col("old_name")).alias("old_name"))
+
+
 def refresh_name_index(index: DataFrame, current: DataFrame, puts: DataFrame,
                        family: str = "f1", qualifier: str = "name") -> DataFrame:
     """The index after a batch of puts: entries of rows whose name was put are

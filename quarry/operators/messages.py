@@ -8,7 +8,7 @@ batch DataFrames and streaming ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import double_or_null, int_or_null, split_drop_trailing, trim_control, utf8_or_null
@@ -77,6 +77,10 @@ def order_rejects(messages: DataFrame) -> DataFrame:
             .select(*MESSAGE_ID, "timestamp", "value"))
 
 
+# What may not stand in a line of a text file, with its code; the percent sign comes first.
+LINE_CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
 def money(c) -> F.Column:
     """A price as an exact decimal, rounded half-up to cents."""
     return c.try_cast("decimal(18,2)")
@@ -123,6 +127,20 @@ def partition_accounting(messages: DataFrame) -> DataFrame:
                  F.max("offset").alias("last_offset")))
 
 
+def escape_breaks(text: Column) -> Column:
+    """Text on one line: line breaks, and the percent sign itself, as ``%`` and two digits."""
+    for plain, code in LINE_CODES:
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def unescape_breaks(text: Column) -> Column:
+    """The text that :func:`escape_breaks` was given."""
+    for plain, code in reversed(LINE_CODES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return text
+
+
 def archive_lines(messages: DataFrame) -> DataFrame:
     """``day, line`` of each message with valid UTF-8 text: the text without
     trailing CR/LF, and the UTC date of the message timestamp."""

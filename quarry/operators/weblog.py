@@ -17,6 +17,12 @@ from quarry.session import reliable_checkpoint
 MIN_FIELDS = 11
 
 
+def _fields(lines: DataFrame, line_col: str) -> DataFrame:
+    """The whitespace-separated fields ``f`` of every line that has enough of them."""
+    fields = split_whitespace(trim_control(F.col(line_col)))
+    return lines.select(fields.alias("f")).where(F.size("f") >= MIN_FIELDS)
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per line with at least 11 fields: ip, method, url, referrer, time_field.
 
@@ -24,9 +30,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     and ``"-"``. A referrer containing a space shifts later fields and the
     row takes them by position anyway, as the format's readers do.
     """
-    fields = split_whitespace(trim_control(F.col(line_col)))
-    return (lines.select(fields.alias("f"))
-            .where(F.size("f") >= MIN_FIELDS)
+    return (_fields(lines, line_col)
             .select(F.get(F.col("f"), 0).alias("ip"),
                     F.regexp_replace(F.get(F.col("f"), 5), '^"', "").alias("method"),
                     F.get(F.col("f"), 6).alias("url"),
@@ -165,6 +169,49 @@ def hourly_page_views(lines: DataFrame) -> DataFrame:
     return _keep_keyed(per_key.select(key_to_hour(F.col("k")).alias("hour"), "pv"), "hour", "pv")
 
 
+def line_instant(time_field: Column, zone_field: Column) -> Column:
+    """The instant of ``[dd/Mon/yyyy:HH:mm:ss`` and ``+hhmm]``; null when either is
+    malformed or the date is impossible."""
+    text = F.concat(_key_date_text(day_key(time_field)), F.lit(" "), F.substring(time_field, 14, 8),
+                    F.substring(zone_field, 1, 3), F.lit(":"), F.substring(zone_field, 4, 2))
+    return F.when(zone_field.rlike(r"^[+-][0-9]{4}\]\z"), text.try_cast("timestamp"))
+
+
+def _join_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Parts of visits joined where no more than ``gap`` lies between them, per ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("started")
+    apart = F.col("started") > F.lag("ended").over(in_order) + F.expr(f"INTERVAL {gap}")
+    numbered = (parts.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int"))
+                .withColumn("_visit", F.sum("_new").over(in_order)))
+    return (numbered.groupBy(*keys, "_visit")
+            .agg(F.min_by("entry_referrer", "started").alias("entry_referrer"),
+                 F.max("ended").alias("ended"), F.sum("page_views").alias("page_views"),
+                 F.min("started").alias("started")).drop("_visit"))
+
+
+def visits(lines: DataFrame, gap: str = "30 minutes", line_col: str = "line") -> DataFrame:
+    """``ip, started, ended, page_views, entry_referrer`` of every visit.
+
+    A visit ends where more than ``gap`` passes before the visitor's next line. Its
+    entry referrer is that of its first line (of several in that second, the
+    smallest). Lines without a valid time are left out; repeated lines count.
+
+    Lines are first merged per visitor and second, then into visits within each day,
+    and only those are joined across days, so a crawler that sends a large share of
+    all lines never has them gathered in one task.
+    """
+    f = F.col("f")
+    timed = _fields(lines, line_col).select(
+        F.get(f, 0).alias("ip"), F.get(f, 10).alias("referrer"),
+        line_instant(F.get(f, 3), F.get(f, 4)).alias("started")).where(F.col("started").isNotNull())
+    seconds = (timed.groupBy("ip", "started")
+               .agg(F.count(F.lit(1)).alias("page_views"), F.min("referrer").alias("entry_referrer"))
+               .withColumn("ended", F.col("started"))
+               .withColumn("_day", F.floor(F.unix_seconds("started") / 86400)))
+    daily = _join_visits(seconds, ["ip", "_day"], gap).drop("_day")
+    return _join_visits(daily, ["ip"], gap).select("ip", "started", "ended", "page_views", "entry_referrer")
+
+
 def distinct_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each distinct line, compared as exact text, with its number of copies."""
     return (lines.groupBy(F.col(line_col).alias("line"))

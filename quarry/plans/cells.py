@@ -136,6 +136,28 @@ def cells_bulk_load(spark: SparkSession, data_dir: str, files: int | None = DEFA
             .select("row_key", "family", "qualifier", "value"))
 
 
+def put_with_index(spark: SparkSession, before: DataFrame, index: DataFrame,
+                   puts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply puts to a cell table and its name index; both results are written to new
+    folders and returned read back."""
+    after = merge_into_new_table(spark, before, puts, "cells-put")
+    folder = f"{fresh_dir(spark, 'name-index')}/index"
+    C.refresh_name_index(index, after, puts).write.parquet(folder)
+    return after, spark.read.parquet(folder)
+
+
+def people_import_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the people lines into the existing cell table, newer than all it holds, and
+    bring its name index up to date; returns each row's name, age and former name."""
+    before = _raw(spark, data_dir)
+    newest = before.agg(F.max("version")).first()[0] or 0
+    puts = C.stamp(_import_cells(spark, data_dir), newest + 1)
+    folder = f"{fresh_dir(spark, 'name-index')}/index"
+    C.name_index(C.current_cells(before)).write.parquet(folder)
+    after, _ = put_with_index(spark, before, spark.read.parquet(folder), puts)
+    return C.people_names(before, after)
+
+
 def staff_cells(staff: DataFrame) -> DataFrame:
     """Employees as ``f1`` cells keyed by the 20-digit zero-padded employee number."""
     return C.cells_from_rows(
@@ -229,6 +251,19 @@ SELECT row_key, 'f1' AS family, qualifier, max(value) AS value FROM c GROUP BY r
 CELLS_IMPORT_CSV_SQL = _IMPORT
 CELLS_BULK_LOAD_SQL = _IMPORT
 
+PEOPLE_IMPORT_WITH_INDEX_SQL = f"""
+WITH o AS (SELECT row_key, qualifier, family, value FROM ({_CURRENT})),
+i AS (SELECT * FROM ({_IMPORT})),
+n AS (SELECT coalesce(i.row_key, o.row_key) AS row_key, coalesce(i.family, o.family) AS family,
+             coalesce(i.qualifier, o.qualifier) AS qualifier, coalesce(i.value, o.value) AS value,
+             o.value AS old
+      FROM o FULL JOIN i ON o.row_key = i.row_key AND o.family = i.family AND o.qualifier = i.qualifier)
+SELECT row_key, max(try(decode(value))) FILTER (WHERE family = 'f1' AND qualifier = 'name') AS name,
+       max(value) FILTER (WHERE family = 'f1' AND qualifier = 'age') AS age,
+       max(try(decode(old))) FILTER (WHERE family = 'f1' AND qualifier = 'name') AS old_name
+FROM n GROUP BY row_key
+"""
+
 STAFF_TO_CELLS_SQL = """
 WITH s AS (SELECT lpad(CAST(empno AS VARCHAR), 20, '0') AS row_key, ename, job,
                   CAST(salary AS VARCHAR) AS salary, CAST(deptno AS VARCHAR) AS deptno FROM staff)

@@ -126,26 +126,27 @@ def order_msgs_capped_ingest(spark: SparkSession, data_dir: str, max_files: int
 
 
 def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message texts archived as text files in one folder per UTC day; returns
-    the archive read back."""
-    ckpt, out = _work(spark, "archive")
+    """Message texts archived as text files in one folder ``yyyy-MM-dd`` per UTC day;
+    returns the archive read back. Line breaks inside a message are escaped, and a
+    retried batch replaces its own files."""
+    ckpt, _ = _work(spark, "archive")
+    out = fresh_dir(spark, "archived-days")
     lines = M.archive_lines(M.dedupe_messages(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            (batch.withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch").text(out))
+            for day in batch.select("day").distinct().toLocalIterator():
+                (batch.where(F.col("day") == day[0]).select(M.escape_breaks(F.col("line")).alias("value"))
+                 .write.mode("overwrite").text(f"{out}/{day[0]}/batch-{batch_id}"))
         finally:
             batch.unpersist()
 
     run_to_end(lines, ckpt, "append", foreach_batch=write,
                state_partitions=state_partitions(spark))
-    return (spark.read.schema("value STRING, day DATE, batch BIGINT").text(out)
-            .select("day", F.col("value").alias("line")))
+    day = F.regexp_extract("_metadata.file_path", "/([0-9-]+)/batch-[0-9]+/[^/]*$", 1)
+    return (spark.read.option("recursiveFileLookup", "true").text(out)
+            .select(day.cast("date").alias("day"), M.unescape_breaks(F.col("value")).alias("line")))
 
 
 def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +185,14 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", "word", "count")
 
 
+def agent_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log agents' events, repeats included, as text lines with their landing time."""
+    ckpt, out = _work(spark, "event-lines")
+    events = table_stream(spark, data_dir, "agent_events")
+    run_to_end(J.event_bodies(events, keep=["received_at"]), ckpt, "append", sink_path=out)
+    return spark.read.schema("received_at TIMESTAMP, line STRING").parquet(out)
+
+
 def stream_union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both log tables as one labelled line stream; returns every line written."""
     ckpt, out = _work(spark, "union-logs")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +108,7 @@ def console_report(batch: DataFrame, batch_id: int) -> None:
         print(" | ".join(str(value) for value in row))
 
 
-def event_bodies(events: DataFrame, body: str = "body", headers: str = "headers") -> DataFrame:
-    """Landed log-agent events (``headers`` map, ``body`` bytes) as text lines:
-    ``headers`` kept, ``line`` the body read as UTF-8 (invalid sequences as
-    U+FFFD)."""
-    return events.select(F.col(headers), F.make_valid_utf8(F.col(body).cast("string")).alias("line"))
+def event_bodies(events: DataFrame, body: str = "body", keep: Sequence[str] = ("headers",)) -> DataFrame:
+    """Landed log-agent events (headers and ``body`` bytes) as text lines: the columns
+    ``keep`` and ``line``, the body read as UTF-8 (invalid sequences as U+FFFD)."""
+    return events.select(*keep, F.make_valid_utf8(F.col(body).cast("string")).alias("line"))
