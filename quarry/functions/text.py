@@ -88,3 +88,12 @@ def is_json_object(c: Column) -> Column:
     """
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
     return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))
+
+
+def json_int_text(v: Column) -> Column:
+    """The text of a JSON value (VARIANT) that is an integer or a string of decimal
+    digits; anything else is null."""
+    kind = F.schema_of_variant(v)
+    text = F.variant_get(v, "$", "string")
+    return (F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), text)
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text))

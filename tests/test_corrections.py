@@ -66,3 +66,11 @@ def test_doubles_as_plain_text(spark):
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(double_text(F.col("v"))).collect()]
     assert [t and float(t) for t in texts] == values and not any("E" in t for t in texts if t)
     assert texts[3:6] == ["12345678.9", "3319.98", "4000.0"]
+
+
+def test_quoted_ids_are_plain_digits(spark):
+    from quarry.operators.activity import activity_typed
+    lines = ['{"id":"-5"}', '{"id":-5}', '{"id":"7"}', '{"id":7}', '{"id":"x","public":true}', '{"type":"t"}', '{"id":null}']
+    got = activity_typed(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r.id for r in got] == [None, -5, 7, 7, None, None, None]
+    assert got[4].public is True
