@@ -4,7 +4,7 @@
     python -m quarry run access_log_report /data/tables --show 20
     python -m quarry run ip_blocks_validate /data/tables --out /data/out/ranges
 
-Jobs are the public functions of ``quarry.plans`` that take a session and a
+Jobs are the public functions of ``quarry.plans`` that need only a session and a
 data folder. ``--out`` writes the result as Parquet (overwriting); otherwise
 the first rows are printed.
 """
@@ -27,9 +27,10 @@ def jobs() -> dict[str, object]:
     for info in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"quarry.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            params = inspect.signature(fn).parameters
+            needed = [p for p, spec in params.items() if spec.default is spec.empty]
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "data_dir"]):
+                    and needed == ["spark", "data_dir"]):
                 found[name] = fn
     return dict(sorted(found.items()))
 
