@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import sentencepiece
 import tiktoken
@@ -128,14 +129,18 @@ class Memo:
         self.seen: dict[str, object] = {}
 
     def values(self, text: str) -> list:
-        parts = self.encoder.parts(text)
+        return self.values_of([text])[0]
+
+    def values_of(self, texts: list[str]) -> list[list]:
+        """The values of several texts, whose new parts are encoded together."""
+        split = [self.encoder.parts(t) for t in texts]
         seen = self.seen
-        new = [p for p in dict.fromkeys(parts) if p not in seen]
+        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in seen]
         if len(seen) + len(new) > MAX_MEMO:
             seen.clear()
-            new = list(dict.fromkeys(parts))
+            new = list(dict.fromkeys(chain.from_iterable(split)))
         self._learn(new)
-        return [seen[p] for p in parts]
+        return [[seen[p] for p in parts] for parts in split]
 
     def _learn(self, parts: list[str]) -> None:
         start = size = 0

@@ -1,105 +1,150 @@
-"""SentencePiece encoding as joins: a lattice of pieces per distinct word.
-
-Texts are cut into words where no piece can cross. Every distinct word is
-exploded into substrings no longer than the longest piece and joined to the
-piece table; the matches are the edges of its lattice. Edges are grouped by word
-and a fold picks the path: the model is a byte-pair one, so at each step the
-best-scored edge over two neighbouring symbols merges them.
+"""SentencePiece encoding as a lattice of pieces per distinct word.
+
+Texts are cut into words where no piece can cross. The substrings of all new
+words of a batch grow by one character at a time and are joined to the prefixes
+of the pieces, so none outlives the longest piece. Those that are pieces are the
+edges of the words' lattices, and a fold over the edges picks each word's path:
+the model is a byte-pair one, so the best-scored edge over two neighbouring
+symbols merges them first. Tasks work on their own texts and shuffle nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_dir
+from quarry.llm.encoders import Memo, PieceEncoder
 
 MARK = "▁"
+CHARS = 0x110000
+
+
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
 
 
-def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
-    """``piece``, ``piece_id`` and ``score`` of the ordinary pieces of a byte-pair model.
+class PieceLattice(PieceEncoder):
+    """Encodes words with the pieces and scores of a byte-pair model.
 
-    Fails for models whose pieces can cross words or that lack byte pieces.
+    ``keys`` holds every prefix of a piece as (number of the prefix one character
+    shorter, last character), sorted; a prefix's number is its place there plus one.
+    ``piece_id`` and ``order`` give the piece that a prefix is, if any, and its rank
+    by score. Fails for models whose pieces can cross words or that lack byte pieces.
     """
-    sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-    rows = [(sp.id_to_piece(i), i, sp.get_score(i)) for i in range(sp.get_piece_size())
-            if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
-    first = sp.piece_to_id("<0x00>")
-    if any(re.search(f"[^{MARK}]{MARK}", p) for p, _, _ in rows) or sp.piece_to_id("<0xFF>") != first + 255:
-        raise ValueError("this model cannot be encoded word by word")
-    return spark.createDataFrame(rows, "piece string, piece_id int, score double")
-
-
-def _merge(cuts: Column, edges: Column) -> Column:
-    """``cuts`` without the one inside the best edge that spans two neighbouring symbols."""
-    open_edges = F.filter(edges, lambda e: (F.array_position(cuts, e["start"]) > 0)
-                          & (F.array_position(cuts, e["end"]) == F.array_position(cuts, e["start"]) + 2))
-    best = F.array_max(F.transform(open_edges, lambda e: F.struct(
-        e["score"].alias("score"), (-e["start"]).alias("back"))))
-    inner = F.get(cuts, (F.array_position(cuts, -best["back"])).cast("int"))
-    return F.when(best.isNull(), cuts).otherwise(F.array_remove(cuts, inner))
-
-
-def encode_words(words: DataFrame, pieces: DataFrame, byte_base: int) -> DataFrame:
-    """``word`` and its piece ``ids`` for a table of distinct, marked words."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    size = F.length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.sequence(
-        F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
-    text = F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
-    # The vocabulary bounds the size of the piece table. A character without a piece is an
-    # edge too, so every word has a lattice. Words stay in the task that made them distinct.
-    matched = (spans.withColumn("piece", text).join(F.broadcast(pieces), "piece", "left")
-               .where(F.col("piece_id").isNotNull() | (F.col("end") == F.col("start") + 1)))
-    joined = matched.groupBy("word").agg(
-        F.collect_list(F.struct("start", "end", "piece_id", "score")).alias("edges"))
-    cuts = F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size),
-                       lambda state, _: _merge(state, F.col("edges")))
-    path = joined.withColumn("cuts", cuts)
-
-    def ids_of(start: Column, end: Column) -> Column:
-        found = F.get(F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end)), 0)
-        char = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
-        as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda i: (
-            F.conv(F.substring(char, i, F.lit(2)), 16, 10).cast("int") + byte_base))
-        return F.when(found["piece_id"].isNull(), as_bytes).otherwise(F.array(found["piece_id"]))
-
-    pairs = F.zip_with(F.slice("cuts", F.lit(1), F.size("cuts") - 1), F.slice("cuts", F.lit(2), F.size("cuts") - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    return path.select("word", F.flatten(F.transform(pairs, lambda p: ids_of(p["a"], p["b"]))).alias("ids"))
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        sp = self.model
+        self.byte_base = sp.piece_to_id("<0x00>")
+        if not self.cuttable or sp.piece_to_id("<0xFF>") != self.byte_base + 255:
+            raise ValueError("this model cannot be encoded word by word")
+        ids = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
+        pieces = {sp.id_to_piece(i): i for i in ids}
+        rank = {i: n for n, i in enumerate(sorted(ids, key=lambda i: (-sp.get_score(i), i)))}
+        self.longest = max(map(len, pieces))
+        # Prefixes are numbered length by length, so that a longer one sorts after its own prefix.
+        number, keys = {"": 0}, []
+        for size in range(1, self.longest + 1):
+            level = {p[:size] for p in pieces if len(p) >= size}
+            for key, prefix in sorted((number[p[:-1]] * CHARS + ord(p[-1]), p) for p in level):
+                keys.append(key)
+                number[prefix] = len(keys)
+        self.keys = np.array(keys)
+        found = [pieces.get(p, -1) for p in number]
+        self.piece_id = np.array(found)
+        self.order = np.array([rank.get(i, -1) for i in found])
+
+    def _grow(self, prefix: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The prefixes one character longer; 0 where no piece begins so."""
+        wanted = prefix * CHARS + char
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, at + 1, 0)
+
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        words = [MARK + p.replace(" ", MARK) for p in parts]
+        chars = _points("".join(words))
+        ends = np.cumsum([len(w) for w in words])
+        word_end = np.repeat(ends, np.diff(ends, prepend=0))
+
+        start = np.arange(len(chars))
+        prefix = self._grow(np.zeros_like(start), chars)
+        ids = self.piece_id[prefix]  # of the symbol that begins at each character
+        edges = []
+        for size in range(2, self.longest + 1):
+            inside = (prefix > 0) & (start + size <= word_end[start])
+            start, prefix = start[inside], prefix[inside]
+            prefix = self._grow(prefix, chars[start + size - 1])
+            whole = self.piece_id[prefix] >= 0
+            edges.append((start[whole], np.full(whole.sum(), size), prefix[whole]))
+        start, size, prefix = (np.concatenate(x) for x in zip(*edges))
+        best_first = np.lexsort((start, self.order[prefix]))
+
+        # Where the symbol that begins at a character ends; a merged one leads nowhere.
+        nowhere = len(chars) + 1
+        follows = [*range(1, len(chars) + 1), nowhere, nowhere]
+        taken = []
+        for n, a, b in zip(best_first.tolist(), start[best_first].tolist(), (start + size)[best_first].tolist()):
+            middle = follows[a]
+            if middle < b and follows[middle] == b:
+                follows[a], follows[middle] = b, nowhere
+                taken.append(n)
+        ids[start[taken]] = self.piece_id[prefix[taken]]  # the last merge at a character counts
+        return self._symbols(chars, np.array(follows[:-2]) < nowhere, ids, ends)
+
+    def _symbols(self, chars: np.ndarray, begins: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+        """Ids per word. Characters that are no piece stand as their UTF-8 bytes."""
+        unknown = begins & (ids < 0)
+        width = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
+        count = np.where(unknown, width, begins)
+        out = np.repeat(ids, count)
+        text = chars[unknown].astype(np.uint32).tobytes().decode("utf-32-le")
+        out[np.repeat(unknown, count)] = np.frombuffer(text.encode(), np.uint8).astype(np.int64) + self.byte_base
+        stops = np.cumsum(count)[ends - 1].tolist()
+        flat = out.tolist()
+        return [flat[a:b] for a, b in zip([0, *stops], stops)]
+
+
+def _groups(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[str | None]]:
+    """The texts in order, in groups that end once they hold ``size`` characters."""
+    group, held = [], 0
+    for text in texts.to_pylist():
+        group.append(text)
+        held += len(text or "")
+        if held >= size:
+            yield group
+            group, held = [], 0
+    yield group
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``text`` and the piece ``ids`` of the whole text.
 
     Equal to the library's encoding without begin or end tokens. A null or empty
-    text has no ids. Rows with the same id and text are encoded once and each get
-    the ids. Other columns of ``docs`` are ignored.
+    text has no ids. Every row gives one row, also when rows repeat. Other columns
+    of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     with open(model_path, "rb") as file:
         model = file.read()
-    byte_base = sentencepiece.SentencePieceProcessor(model_proto=model).piece_to_id("<0x00>")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.xxhash64(id_col, text_col).alias("row"))
-    parts = F.split("text", f"(?s)(?<=[^ {MARK}]) (?=.)")
-    words = texts.where(F.length("text") > 0).select("row", F.posexplode(parts).alias("pos", "part"))
-    marked = words.select("row", "pos", F.concat(F.lit(MARK), F.replace("part", F.lit(" "), F.lit(MARK))).alias("word"))
-    folder = fresh_dir(spark, "lattice")
-    encode_words(marked.select("word").distinct(), piece_table(spark, model), byte_base).write.parquet(folder + "/words")
-    encoded = (marked.join(spark.read.parquet(folder + "/words"), "word").groupBy("row")
-               .agg(F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("parts"))  # equal rows meet here
-               .select(F.col("row").alias("of"), F.flatten(F.col("parts.ids")).alias("ids")))
-    return texts.join(encoded, F.col("row") == F.col("of"), "left").select(
-        F.col("id").alias(id_col), F.col("text").alias(text_col),
-        F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memo = Memo(PieceLattice(model), lambda ids: ids)
+        for batch in batches:
+            found = []
+            for group in _groups(batch):
+                values = iter(memo.values_of([t for t in group if t]))
+                found += [np.fromiter(chain.from_iterable(next(values) if t else ()), np.int32) for t in group]
+            stops = np.cumsum([0, *map(len, found)])
+            ids = np.concatenate([np.empty(0, np.int32), *found])
+            yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids))
+
+    return docs.select(F.col(id_col), F.col(text_col), F.arrow_udf(encode, "array<int>")(text_col).alias("ids"))
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
