@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,13 +149,24 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
-    """The text of an array of piece ids."""
+    """The text of an array of piece ids: the pieces joined, marks as spaces, without the
+    space that encoding puts first. Ids that make no valid UTF-8 give U+FFFD there."""
     with open(model_path, "rb") as file:
-        model = file.read()
+        sp = sentencepiece.SentencePieceProcessor(model_proto=file.read())
+
+    def text_of(i: int) -> bytes:
+        if sp.is_byte(i):
+            return bytes([int(sp.id_to_piece(i)[3:-1], 16)])
+        return sp.decode([i]).encode() if sp.is_control(i) or sp.is_unknown(i) else (
+            sp.id_to_piece(i).replace(MARK, " ").encode())
+
+    texts = [text_of(i) for i in range(sp.get_piece_size())]
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pa.array(texts, pa.binary())
         for batch in batches:
-            yield pa.array([sp.decode(x or []) for x in batch.to_pylist()], pa.string())
+            pieces = pa.ListArray.from_arrays(batch.offsets, table.take(batch.values), mask=batch.is_null())
+            yield pc.fill_null(pc.binary_join(pieces, b""), b"")
 
-    return F.arrow_udf(decode, "string")(ids)
+    joined = F.make_valid_utf8(F.arrow_udf(join, "binary")(ids).cast("string"))
+    return F.when(joined.startswith(" "), F.substring(joined, 2, 2**31 - 1)).otherwise(joined)
