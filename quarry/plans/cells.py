@@ -121,19 +121,34 @@ def _import_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.import_lines(landed(read_table(spark, data_dir, "landing_lines"), IMPORT_PREFIX))
 
 
+def _newer_puts(table: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells stamped as one batch of puts, newer than all that the table holds."""
+    newest = table.agg(F.max("version")).first()[0]
+    return C.stamp(cells, max(_now_ms(), (newest or 0) + 1))
+
+
+def _loaded(table: DataFrame, puts: DataFrame) -> DataFrame:
+    """The current cells of a table that a batch of puts has set."""
+    return (C.current_cells(table).join(puts.select(*C.CELL_KEY).distinct(), C.CELL_KEY, "left_semi")
+            .select("row_key", "family", "qualifier", "value"))
+
+
 def cells_import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rowkey,name,age`` lines put as ``f1`` cells into a new cell table."""
-    puts = C.stamp(_import_cells(spark, data_dir), _now_ms())
-    table = merge_into_new_table(spark, None, puts, "cells-import")
-    return table.select("row_key", "family", "qualifier", "value")
+    """``rowkey,name,age`` lines put as ``f1`` cells into the cell table; returns the
+    cells they set."""
+    before = _raw(spark, data_dir)
+    puts = _newer_puts(before, _import_cells(spark, data_dir))
+    return _loaded(merge_into_new_table(spark, before, puts, "cells-import"), puts)
 
 
 def cells_bulk_load(spark: SparkSession, data_dir: str, files: int | None = DEFAULT_FILES) -> DataFrame:
-    """The same import, loaded as range-sorted files appended to a cell table folder."""
-    path = f"{fresh_dir(spark, 'cells-bulk')}/table"
-    C.write_sorted_ranges(C.stamp(_import_cells(spark, data_dir), _now_ms()), path, files)
-    return (C.current_cells(spark.read.parquet(path))
-            .select("row_key", "family", "qualifier", "value"))
+    """The same import as range-sorted files that join those of the cell table; returns
+    the cells loaded."""
+    before = _raw(spark, data_dir)
+    puts = _newer_puts(before, _import_cells(spark, data_dir))
+    path = _write_table(spark, C.current_cells(before), "cells-bulk", files)
+    C.write_sorted_ranges(puts.select(*C.CELL_COLUMNS), path, files)
+    return _loaded(spark.read.parquet(path), puts)
 
 
 def put_with_index(spark: SparkSession, before: DataFrame, index: DataFrame,
@@ -150,8 +165,7 @@ def people_import_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the people lines into the existing cell table, newer than all it holds, and
     bring its name index up to date; returns each row's name, age and former name."""
     before = _raw(spark, data_dir)
-    newest = before.agg(F.max("version")).first()[0] or 0
-    puts = C.stamp(_import_cells(spark, data_dir), newest + 1)
+    puts = _newer_puts(before, _import_cells(spark, data_dir))
     folder = f"{fresh_dir(spark, 'name-index')}/index"
     C.name_index(C.current_cells(before)).write.parquet(folder)
     after, _ = put_with_index(spark, before, spark.read.parquet(folder), puts)
@@ -167,10 +181,10 @@ def staff_cells(staff: DataFrame) -> DataFrame:
 
 
 def staff_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee records put as cells into a new cell table."""
-    puts = C.stamp(staff_cells(read_table(spark, data_dir, "staff")), _now_ms())
-    table = merge_into_new_table(spark, None, puts, "staff-cells")
-    return table.select("row_key", "family", "qualifier", "value")
+    """Employee records put as cells into the cell table; returns the cells they set."""
+    before = _raw(spark, data_dir)
+    puts = _newer_puts(before, staff_cells(read_table(spark, data_dir, "staff")))
+    return _loaded(merge_into_new_table(spark, before, puts, "staff-cells"), puts)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
