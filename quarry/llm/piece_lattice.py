@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from quarry.llm.encoders import Memo, PieceEncoder
 
 MARK = "▁"
 CHARS = 0x110000
+ROUNDS = 256  # so many edges of each word are folded side by side
 
 
 def _points(text: str) -> np.ndarray:
@@ -60,7 +60,7 @@ class PieceLattice(PieceEncoder):
         self.keys = np.array(keys)
         found = [pieces.get(p, -1) for p in number]
         self.piece_id = np.array(found)
-        self.order = np.array([rank.get(i, -1) for i in found])
+        self.order = np.array([rank.get(i, 0) for i in found], np.min_scalar_type(len(ids)))
 
     def _grow(self, prefix: np.ndarray, char: np.ndarray) -> np.ndarray:
         """The prefixes one character longer; 0 where no piece begins so."""
@@ -68,7 +68,8 @@ class PieceLattice(PieceEncoder):
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, at + 1, 0)
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
+    def encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part as 32-bit integers, ready to be joined."""
         words = [MARK + p.replace(" ", MARK) for p in parts]
         chars = _points("".join(words))
         ends = np.cumsum([len(w) for w in words])
@@ -85,21 +86,36 @@ class PieceLattice(PieceEncoder):
             whole = self.piece_id[prefix] >= 0
             edges.append((start[whole], np.full(whole.sum(), size), prefix[whole]))
         start, size, prefix = (np.concatenate(x) for x in zip(*edges))
-        best_first = np.lexsort((start, self.order[prefix]))
+        # Best score first, the leftmost of equal ones; then the n-th edges of all words together.
+        edges = np.argsort(self.order[prefix], kind="stable")
+        edges = edges[np.argsort(word_end[start[edges]], kind="stable")]
+        word = word_end[start[edges]]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        nth = np.arange(len(edges)) - np.repeat(first, np.diff(first, append=len(edges)))
+        rounds = np.bincount(nth[nth < ROUNDS])
+        edges = edges[np.argsort(np.minimum(nth, ROUNDS).astype(np.uint16), kind="stable")]
+        start, stop, found = start[edges], (start + size)[edges], self.piece_id[prefix[edges]]
 
         # Where the symbol that begins at a character ends; a merged one leads nowhere.
         nowhere = len(chars) + 1
-        follows = [*range(1, len(chars) + 1), nowhere, nowhere]
-        taken = []
-        for n, a, b in zip(best_first.tolist(), start[best_first].tolist(), (start + size)[best_first].tolist()):
+        follows = np.append(np.arange(1, len(chars) + 1), [nowhere, nowhere])
+        at = 0
+        for count in rounds:
+            a, b = start[at:at + count], stop[at:at + count]
             middle = follows[a]
-            if middle < b and follows[middle] == b:
-                follows[a], follows[middle] = b, nowhere
-                taken.append(n)
-        ids[start[taken]] = self.piece_id[prefix[taken]]  # the last merge at a character counts
+            merges = (middle < b) & (follows[middle] == b)
+            a = a[merges]
+            follows[a], follows[middle[merges]], ids[a] = b[merges], nowhere, found[at:at + count][merges]
+            at += count
+        if at < len(start):  # the other edges of very long words, one by one
+            follows = follows.tolist()
+            for a, b, i in zip(start[at:].tolist(), stop[at:].tolist(), found[at:].tolist()):
+                middle = follows[a]
+                if middle < b and follows[middle] == b:
+                    follows[a], follows[middle], ids[a] = b, nowhere, i
         return self._symbols(chars, np.array(follows[:-2]) < nowhere, ids, ends)
 
-    def _symbols(self, chars: np.ndarray, begins: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    def _symbols(self, chars: np.ndarray, begins: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Ids per word. Characters that are no piece stand as their UTF-8 bytes."""
         unknown = begins & (ids < 0)
         width = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
@@ -107,8 +123,8 @@ class PieceLattice(PieceEncoder):
         out = np.repeat(ids, count)
         text = chars[unknown].astype(np.uint32).tobytes().decode("utf-32-le")
         out[np.repeat(unknown, count)] = np.frombuffer(text.encode(), np.uint8).astype(np.int64) + self.byte_base
-        stops = np.cumsum(count)[ends - 1].tolist()
-        flat = out.tolist()
+        stops = (4 * np.cumsum(count)[ends - 1]).tolist()
+        flat = out.astype(np.int32).tobytes()
         return [flat[a:b] for a, b in zip([0, *stops], stops)]
 
 
@@ -135,14 +151,14 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         model = file.read()
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = Memo(PieceLattice(model), lambda ids: ids)
+        memo = Memo(PieceLattice(model), lambda ids: ids, batch_bytes=1 << 18)
         for batch in batches:
             found = []
             for group in _groups(batch):
                 values = iter(memo.values_of([t for t in group if t]))
-                found += [np.fromiter(chain.from_iterable(next(values) if t else ()), np.int32) for t in group]
-            stops = np.cumsum([0, *map(len, found)])
-            ids = np.concatenate([np.empty(0, np.int32), *found])
+                found += [b"".join(next(values)) if t else b"" for t in group]
+            stops = np.cumsum([0, *map(len, found)]) // 4
+            ids = np.frombuffer(b"".join(found), np.int32)
             yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids))
 
     return docs.select(F.col(id_col), F.col(text_col), F.arrow_udf(encode, "array<int>")(text_col).alias("ids"))
