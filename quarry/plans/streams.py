@@ -164,10 +164,10 @@ def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", F.col("count").alias("rows"))
 
 
-def stream_file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whitespace-word counts of each landed word file within its own batch."""
+def file_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Whitespace-word counts per ``path`` of a line stream, each batch on its own. A stream
+    that takes one file a batch counts every file apart."""
     ckpt, out = _work(spark, "file-words")
-    lines = landed(table_stream(spark, data_dir, "landing_lines"), "landing/words/")
     per_file = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i, per_path=True))
     run_to_end(lines, ckpt, "append", foreach_batch=per_file,
                state_partitions=state_partitions(spark))
@@ -275,9 +275,3 @@ SELECT 'access_log' AS source, line FROM access_log
 UNION ALL SELECT 'http_hits', line FROM http_hits
 """
 
-STREAM_FILE_WORD_COUNT_SQL = """
-SELECT path, word, count(*) AS count FROM (
-  SELECT path, unnest(regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+')) AS word
-  FROM landing_lines WHERE starts_with(path, 'landing/words/'))
-GROUP BY path, word
-"""
