@@ -10,6 +10,7 @@ anchor occurs elsewhere have their text fetched and compared.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from quarry.session import fresh_dir
 
 CHUNK = 1 << 20  # units hashed at once
 INDEX_BITS = 21
+WORD = re.compile(rb"[^\t-\r ]+")
 
 
 @dataclass(frozen=True)
@@ -232,16 +234,24 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, measure: Measure, id_col: str, text_col: str) -> DataFrame:
+def bytes_of_words(text: bytes, spans: list[dict]) -> list[dict]:
+    """Spans of words as spans of bytes, from the first word's start to the last one's end."""
+    words = [m.span() for m in WORD.finditer(text)]
+    return [{"a": words[s["a"]][0], "b": words[s["b"] - 1][1]} for s in spans]
+
+
+def without_spans(docs: DataFrame, spans: DataFrame, measure: Measure, id_col: str, text_col: str,
+                  passages: DataFrame | None = None) -> DataFrame:
     """``docs`` with the struct ``cut``: ``kept`` (bytes), ``n_units``, ``n_removed`` and ``n_spans``.
 
-    Words that stay are joined by one space.
+    Words that stay are joined by one space. If the units are bytes, ``passages``
+    may hold further spans, counted in words; the white space around them stays.
     """
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+        for text, found, more in zip(texts.to_pylist(), spans.to_pylist(), passages.to_pylist()):
             units = (text or b"").split() if measure.words else text or b""
-            at, kept, gone = 0, [], merged(found)
+            at, kept, gone = 0, [], merged([*(found or ()), *(bytes_of_words(text, more) if more else ())])
             for a, b in gone:
                 kept.append(units[at:a])
                 at = b
@@ -255,5 +265,11 @@ def without_spans(docs: DataFrame, spans: DataFrame, measure: Measure, id_col: s
 
     udf = F.arrow_udf(cut, "kept binary, n_units bigint, n_removed bigint, n_spans bigint")
     text: Column = F.col(text_col).cast("binary")
-    return (with_row_key(docs, id_col, text_col).join(spans, F.col("_row") == F.col("_found"), "left")
-            .withColumn("cut", udf(text, F.col("spans"))).drop("_row", "_found", "spans"))
+    found = with_row_key(docs, id_col, text_col).join(spans, F.col("_row") == F.col("_found"), "left")
+    if passages is None:
+        found = found.withColumn("_passages", F.lit(None).cast("array<struct<a: bigint, b: bigint>>"))
+    else:
+        passages = passages.select(F.col("_found").alias("_holder"), F.col("spans").alias("_passages"))
+        found = found.join(passages, F.col("_row") == F.col("_holder"), "left").drop("_holder")
+    return (found.withColumn("cut", udf(text, F.col("spans"), F.col("_passages")))
+            .drop("_row", "_found", "spans", "_passages"))

@@ -1,4 +1,4 @@
-"""Repeated byte strings from suffix arrays with common-prefix intervals.
+"""Repeated strings of bytes or words from suffix arrays with common-prefix intervals.
 
 Around each anchor (see ``repeats``) the suffixes that start at it are sorted
 and a stack scan over their common prefixes gives the interval tree. Inside an
@@ -8,7 +8,7 @@ differs the repeat is maximal, where it agrees the repeat extends to the left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from quarry.llm.intervals import common_prefix, prefix_intervals
 from quarry.llm.repeats import Measure, Segment, repeated_spans, without_spans
 
 
-def left_extensions(lefts: list[bytes], rows: list[int]) -> list[int]:
+def left_extensions(lefts: list[Sequence], rows: list[int]) -> list[int]:
     """For each occurrence, how much of its (reversed) left context another one shares."""
     order = sorted(range(len(lefts)), key=lefts.__getitem__)
     best = [len(left) if n > 1 else -1 for left, n in zip(lefts, rows)]
@@ -44,7 +44,8 @@ def repeated_windows(group: list[Segment], window: int) -> Iterator[tuple[Segmen
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 50_000,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                          id_col: str = "doc_id", text_col: str = "text",
+                          words: int | None = None) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Every byte inside a string of ``length`` bytes that also starts elsewhere, in
@@ -52,11 +53,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
     ones count. ``kept`` holds the remaining bytes, which may begin or end inside a
     character. Strings are judged on the input. A null text is empty; rows that
     repeat are copies of each other. Columns with the new names are replaced.
+
+    With ``words``, runs of that many words that also start elsewhere go too,
+    however few bytes they take.
     """
     measure = Measure(words=False, window=length, gram=length // 4)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "cut", "spans")
     spans = repeated_spans(docs, measure, lambda group: repeated_windows(group, length), False,
                            max_group, id_col, text_col)
-    return (without_spans(docs, spans, measure, id_col, text_col)
+    passages = None
+    if words:
+        passages = repeated_spans(docs, Measure(words=True, window=words, gram=max(words // 4, 1)),
+                                  lambda group: repeated_windows(group, words), False, max_group, id_col, text_col)
+    return (without_spans(docs, spans, measure, id_col, text_col, passages)
             .select(*docs.columns, F.col("cut.kept").alias("kept"), F.col("cut.n_units").alias("n_bytes"),
                     F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans")))

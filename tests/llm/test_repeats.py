@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -65,6 +66,23 @@ def test_repeated_bytes(spark, max_group):
             len(units), sum(gone), spans_of(gone), kept), i
 
 
+@pytest.mark.parametrize("max_group", [2000, 3])
+def test_repeated_bytes_or_words(spark, max_group):
+    short = " ".join(f"{chr(97 + i % 26)}{i % 7}" for i in range(51))
+    texts = [*corpus(), f"one\n\n{short}  two\tthree", f"{prose(70, 30)}\n{short}", f"{short[:140]} other end"]
+    rows = {r.doc_id: r for r in remove_repeated_bytes(documents(spark, texts), 400, max_group, words=50).collect()}
+    by_bytes = plain_removal([(t or "").encode() for t in texts], 400, False)
+    by_words = plain_removal([(t or "").encode().split() for t in texts], 50, False)
+    for i, ((units, gone), (_, words_gone)) in enumerate(zip(by_bytes, by_words), 1):
+        places = [m.span() for m in re.finditer(rb"[^ \t\n\r\x0b\x0c]+", units)]
+        for k, (a, b) in enumerate(places):
+            if words_gone[k]:
+                a = places[k - 1][1] if k and words_gone[k - 1] else a
+                gone[a:b] = [True] * (b - a)
+        assert bytes(rows[i].kept) == bytes(b for b, g in zip(units, gone) if not g), i
+    assert bytes(rows[len(texts) - 2].kept) == b"one\n\n  two\tthree"
+
+
 @pytest.mark.parametrize("max_group", [2000, 3])
 def test_repeated_passages(spark, max_group):
     texts = corpus()
