@@ -73,31 +73,66 @@ class Classifier:
         return self.names[best], (rest - sizes[best]) / rest
 
 
+def is_clear(text: str | None, score: float, margins: dict[int, float]) -> bool:
+    """Whether ``score`` reaches the margin of the nearest known text length."""
+    size = len((text or "").encode()).bit_length()
+    return score > 0 and score >= margins.get(min(margins, key=lambda k: abs(k - size), default=0), 0.0)
+
+
+def learn_margins(docs: DataFrame, dictionaries: dict[str, bytes], quantile: float = 0.01, samples: int = 800,
+                  lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> dict[int, float]:
+    """The margin that all but ``quantile`` of the rightly classified texts reach.
+
+    There is one per text length; lengths (in bytes) are classed by their number
+    of binary digits. At most ``samples`` texts of each class are
+    classified. They are picked from the other end of the order by which
+    ``learn_dictionaries`` picks, as a dictionary's own texts have wide margins.
+    """
+    usable = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(lang_col).alias("lang"), F.length(F.bin(F.octet_length(text_col))).alias("size"),
+        F.xxhash64(id_col, text_col).alias("pick"), F.col(text_col).alias("text"))
+    keys = ["lang", "size", "pick"]
+    chosen = top_n_per_group(usable.select(*keys), ["size"], [F.bitwise_not("pick")], samples)
+    texts = usable.join(F.broadcast(chosen.select(*keys).distinct()), keys).dropDuplicates(keys)
+    right = identify_languages(texts, dictionaries).where(F.col("lang_pred") == F.col("lang"))
+    scores: dict[int, list[float]] = {}
+    for row in right.select("size", "score").collect():
+        scores.setdefault(row.size, []).append(row.score)
+    return {size: sorted(found)[int(quantile * len(found))] for size, found in scores.items()}
+
+
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                       id_col: str = "doc_id", text_col: str = "text",
+                       margins: dict[int, float] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``lang_sure`` per row.
 
     The whole text is compressed once per language. ``score`` (0 to 1) is the
     margin over the runner-up. Null texts and texts without a letter are
     ``und`` with score 0; equal sizes go to the commoner language. ``lang_sure``
     is false for ``und`` and for texts of 200 bytes or more whose margin is not
-    over ``min_margin`` (shorter texts compress too coarsely to judge). All
-    columns of ``docs`` stay; columns with the three new names are replaced.
+    over ``min_margin`` (shorter texts compress too coarsely to judge by one
+    margin). With ``margins`` from ``learn_margins``, texts of any length are
+    judged by those instead. All columns of ``docs`` stay; columns with the
+    three new names are replaced.
     """
     kept = docs.drop("lang_pred", "score", "lang_sure")
 
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = Classifier(dictionaries)
-        for texts in columns:
-            found = [classifier.classify(t) for t in texts.to_pylist()]
+        for column in columns:
+            texts = column.to_pylist()
+            found = [classifier.classify(t) for t in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
+                 pa.array([f[1] for f in found], pa.float64()),
+                 pa.array([is_clear(t, f[1], margins or {}) for t, f in zip(texts, found)], pa.bool_())],
+                names=["lang", "score", "clear"])
 
     predict.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    udf = F.arrow_udf(predict, "lang string, score double")
+    udf = F.arrow_udf(predict, "lang string, score double, clear boolean")
     found = kept.withColumn("_found", udf(F.col(text_col)))
-    sure = ((F.col("_found.lang") != UNDETERMINED)
-            & ((F.octet_length(text_col) < 200) | (F.col("_found.score") > min_margin)))
+    wide = ((F.octet_length(text_col) < 200) | (F.col("_found.score") > min_margin) if margins is None
+            else F.col("_found.clear"))
+    sure = (F.col("_found.lang") != UNDETERMINED) & wide
     return (found.withColumn("lang_pred", F.col("_found.lang"))
             .withColumn("score", F.col("_found.score")).withColumn("lang_sure", sure).drop("_found"))
