@@ -240,17 +240,32 @@ def bytes_of_words(text: bytes, spans: list[dict]) -> list[dict]:
     return [{"a": words[s["a"]][0], "b": words[s["b"] - 1][1]} for s in spans]
 
 
+def whole_characters(text: bytes, spans: list[dict]) -> list[dict]:
+    """Spans of bytes, widened to the UTF-8 characters that they touch."""
+    wide = []
+    for a, b in ((s["a"], s["b"]) for s in spans):
+        while a and text[a] & 0xC0 == 0x80:
+            a -= 1
+        while b < len(text) and text[b] & 0xC0 == 0x80:
+            b += 1
+        wide.append({"a": a, "b": b})
+    return wide
+
+
 def without_spans(docs: DataFrame, spans: DataFrame, measure: Measure, id_col: str, text_col: str,
-                  passages: DataFrame | None = None) -> DataFrame:
+                  passages: DataFrame | None = None, characters: bool = False) -> DataFrame:
     """``docs`` with the struct ``cut``: ``kept`` (bytes), ``n_units``, ``n_removed`` and ``n_spans``.
 
     Words that stay are joined by one space. If the units are bytes, ``passages``
     may hold further spans, counted in words; the white space around them stays.
+    With ``characters``, a character goes as a whole if any byte of it does.
     """
     def cut(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
         rows = []
         for text, found, more in zip(texts.to_pylist(), spans.to_pylist(), passages.to_pylist()):
             units = (text or b"").split() if measure.words else text or b""
+            if characters and found:
+                found = whole_characters(text, found)
             at, kept, gone = 0, [], merged([*(found or ()), *(bytes_of_words(text, more) if more else ())])
             for a, b in gone:
                 kept.append(units[at:a])

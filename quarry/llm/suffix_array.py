@@ -45,7 +45,7 @@ def repeated_windows(group: list[Segment], window: int) -> Iterator[tuple[Segmen
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 50_000,
                           id_col: str = "doc_id", text_col: str = "text",
-                          words: int | None = None) -> DataFrame:
+                          words: int | None = None, characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Every byte inside a string of ``length`` bytes that also starts elsewhere, in
@@ -55,7 +55,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
     repeat are copies of each other. Columns with the new names are replaced.
 
     With ``words``, runs of that many words that also start elsewhere go too,
-    however few bytes they take.
+    however few bytes they take. With ``characters``, a character of which a byte
+    is removed goes as a whole, so ``kept`` is text again.
     """
     measure = Measure(words=False, window=length, gram=length // 4)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "cut", "spans")
@@ -65,6 +66,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
     if words:
         passages = repeated_spans(docs, Measure(words=True, window=words, gram=max(words // 4, 1)),
                                   lambda group: repeated_windows(group, words), False, max_group, id_col, text_col)
-    return (without_spans(docs, spans, measure, id_col, text_col, passages)
+    return (without_spans(docs, spans, measure, id_col, text_col, passages, characters)
             .select(*docs.columns, F.col("cut.kept").alias("kept"), F.col("cut.n_units").alias("n_bytes"),
                     F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans")))
