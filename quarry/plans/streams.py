@@ -127,7 +127,8 @@ def order_msgs_capped_ingest(spark: SparkSession, data_dir: str, max_files: int
 
 def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message texts archived as text files in one folder ``yyyy-MM-dd`` per UTC day;
-    returns the archive read back. Line breaks inside a message are escaped, and a
+    returns the archive read back. Messages without a timestamp are in the folder
+    ``undated`` and have no day. Line breaks inside a message are escaped, and a
     retried batch replaces its own files."""
     ckpt, _ = _work(spark, "archive")
     out = fresh_dir(spark, "archived-days")
@@ -137,8 +138,8 @@ def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.persist()
         try:
             for day in batch.select("day").distinct().toLocalIterator():
-                (batch.where(F.col("day") == day[0]).select(M.escape_breaks(F.col("line")).alias("value"))
-                 .write.mode("overwrite").text(f"{out}/{day[0]}/batch-{batch_id}"))
+                (batch.where(F.col("day").eqNullSafe(day[0])).select(M.escape_breaks(F.col("line")).alias("value"))
+                 .write.mode("overwrite").text(f"{out}/{day[0] or 'undated'}/batch-{batch_id}"))
         finally:
             batch.unpersist()
 
@@ -146,7 +147,7 @@ def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                state_partitions=state_partitions(spark))
     day = F.regexp_extract("_metadata.file_path", "/([0-9-]+)/batch-[0-9]+/[^/]*$", 1)
     return (spark.read.option("recursiveFileLookup", "true").text(out)
-            .select(day.cast("date").alias("day"), M.unescape_breaks(F.col("value")).alias("line")))
+            .select(day.try_cast("date").alias("day"), M.unescape_breaks(F.col("value")).alias("line")))
 
 
 def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from quarry.operators import messages as M
 from quarry.operators.messages import MESSAGE_SCHEMA
+from quarry.plans import streams
 from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, file_stream, last_batch, latest_per_key,
                                      read_batches, run_to_end)
@@ -162,3 +166,13 @@ def test_intake_cap_changes_batches_not_the_accounting(spark):
         results[cap] = (batches, sorted(map(tuple, final.collect())))
     assert results[1][0] == 3 and results[None][0] == 1
     assert results[1][1] == results[None][1] == [(0, 4, 0, 3)]
+
+
+def test_archive_keeps_messages_without_a_timestamp(spark, sf001, tmp_path):
+    messages = spark.read.parquet(f"{sf001}/order_msgs.parquet").limit(60)
+    undated = F.when(F.col("offset") % 3 != 0, F.col("timestamp"))
+    messages.withColumn("timestamp", undated).write.parquet(f"{tmp_path}/order_msgs.parquet")
+    table = spark.read.parquet(f"{tmp_path}/order_msgs.parquet")
+    want = [tuple(r) for r in M.archive_lines(M.dedupe_messages(table)).collect()]
+    got = [tuple(r) for r in streams.stream_dated_text_archive(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and None in {day for day, _ in got}
