@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.archive import read_archive, write_archive
 from quarry.llm.exact_dedup import exact_groups
+from quarry.llm.fill_in_middle import fill_in_middle, restored_text
 from quarry.llm.jaccard import similar_groups
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
@@ -86,3 +87,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, with digests of both directions."""
+    found = fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
