@@ -15,6 +15,7 @@ from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
 from quarry.llm.piece_lattice import decode_ids, encode_texts
 from quarry.llm.quality import quality_verdicts
+from quarry.llm.simhash import near_duplicates
 from quarry.llm.suffix_array import remove_repeated_bytes
 from quarry.llm.suffix_trees import remove_repeated_passages
 from quarry.llm.token_counts import token_counts
@@ -95,3 +96,8 @@ def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = restored_text(F.col("output"), F.col("form"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def nearly_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
