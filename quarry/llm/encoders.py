@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from collections.abc import Callable
 from itertools import chain
 
@@ -16,7 +17,8 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-MAX_MEMO = 400_000  # distinct parts remembered per worker, which bounds its memory
+MAX_MEMO = 80_000_000  # bytes of distinct parts and their values remembered per worker, about
+ENTRY_BYTES = 200  # what a remembered part takes besides its characters and value
 BARE = "\ud800"  # marks a part at the start of a text; never part of valid text
 
 # How byte-level tokenizers split a text into words.
@@ -26,6 +28,12 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 COMMON_TEXT = re.compile("[\x00-\u0220\u0410-\u044f\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5\uac00-\ud7a3]{1,1000}")
 
 
+# Printable Latin-1 bytes stand for themselves in byte-level vocabularies, the others for characters from U+0100 on.
+_SHOWN = [b for b in range(256) if chr(b).isprintable() and b != 32]
+BYTE_OF = ({chr(b): b for b in _SHOWN}
+           | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _SHOWN)})
+
+
 def byte_pair_encoder(plan: dict) -> tuple[tiktoken.Encoding, list[int]] | None:
     """A faster encoder with the merges of a byte-level BPE tokenizer, and the ids of
     its ranks; None if the model has any rule beyond merges.
@@ -37,15 +45,11 @@ def byte_pair_encoder(plan: dict) -> tuple[tiktoken.Encoding, list[int]] | None:
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if model.get("type") != "BPE" or any(model.get(x) for x in extras):
         return None
-    # Printable Latin-1 bytes stand for themselves, the others for characters from U+0100 on.
-    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
-    hidden = [b for b in range(256) if b not in shown]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     merges = ("".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])
-    tokens = [*byte_of, *merges]
+    tokens = [*BYTE_OF, *merges]
     if len(set(tokens)) < len(tokens) or not all(t in model["vocab"] for t in tokens):
         return None
-    ranks = {bytes(byte_of[c] for c in t): i for i, t in enumerate(tokens)}
+    ranks = {bytes(BYTE_OF[c] for c in t): i for i, t in enumerate(tokens)}
     return (tiktoken.Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}),
             [model["vocab"][t] for t in tokens])
 
@@ -71,15 +75,23 @@ class PieceEncoder:
     def encode(self, parts: list[str]) -> list[list[int]]:
         return self.model.encode(parts, num_threads=1)
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for; word marks are spaces."""
+        sp = self.model
+        pieces = map(sp.id_to_piece, range(sp.get_piece_size()))
+        return [bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace("▁", " ").encode()
+                for i, p in enumerate(pieces)]
+
 
 class ByteLevelEncoder:
     """A tokenizer of the ``tokenizers`` library. If it splits words at the byte level,
-    texts are cut before each space that a visible character follows."""
+    texts are cut before each space that a visible character follows. With ``plain``,
+    the strings of special tokens in a text are text like any other."""
 
     cut = re.compile(r" (?=\S)")
     odd_spaces = re.compile(r" (?:\s|$)")
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, plain: bool = False):
         self.model = Tokenizer.from_buffer(model)
         self.model.no_padding()
         self.model.no_truncation()
@@ -87,7 +99,8 @@ class ByteLevelEncoder:
         first = plan.get("pre_tokenizer") or {}
         self.cuttable = (first.get("type") == "ByteLevel" and first.get("use_regex", True)
                          and not first.get("add_prefix_space") and not plan.get("normalizer"))
-        added = [re.escape(t["content"]) for t in plan.get("added_tokens", [])]
+        self.model.encode_special_tokens = plain
+        added = [re.escape(t["content"]) for t in plan.get("added_tokens", []) if not (plain and t["special"])]
         self.special = re.compile("|".join(added) or r"(?!)")
         self.fast = byte_pair_encoder(plan) if self.cuttable else None
 
@@ -107,6 +120,11 @@ class ByteLevelEncoder:
             found[i] = e.ids
         return found
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for; ids without a token have none."""
+        tokens = (self.model.id_to_token(i) or "" for i in range(self.model.get_vocab_size()))
+        return [bytes(BYTE_OF[c] for c in t) if all(c in BYTE_OF for c in t) else t.encode() for t in tokens]
+
     def _fast_ids(self, text: str) -> list[int] | None:
         if not self.fast or not COMMON_TEXT.fullmatch(text) or self.special.search(text):
             return None
@@ -114,10 +132,11 @@ class ByteLevelEncoder:
         return [ids[rank] for rank in merges.encode_ordinary(text)]
 
 
-def load_encoder(name: str, model: bytes) -> PieceEncoder | ByteLevelEncoder:
-    """The encoder for the content of a ``.model`` or ``.json`` tokenizer file."""
+def load_encoder(name: str, model: bytes, plain: bool = False) -> PieceEncoder | ByteLevelEncoder:
+    """The encoder for the content of a ``.model`` or ``.json`` tokenizer file. With
+    ``plain`` no string in a text counts as a special token."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
-    return PieceEncoder(model) if name.endswith(".model") else ByteLevelEncoder(model)
+    return PieceEncoder(model) if name.endswith(".model") else ByteLevelEncoder(model, plain)
 
 
 class Memo:
@@ -127,6 +146,7 @@ class Memo:
                  batch_bytes: int = 1 << 20):
         self.encoder, self.value, self.batch_bytes = encoder, value, batch_bytes
         self.seen: dict[str, object] = {}
+        self.held = 0
 
     def values(self, text: str) -> list:
         return self.values_of([text])[0]
@@ -136,8 +156,9 @@ class Memo:
         split = [self.encoder.parts(t) for t in texts]
         seen = self.seen
         new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in seen]
-        if len(seen) + len(new) > MAX_MEMO:
+        if self.held > MAX_MEMO:
             seen.clear()
+            self.held = 0
             new = list(dict.fromkeys(chain.from_iterable(split)))
         self._learn(new)
         return [[seen[p] for p in parts] for parts in split]
@@ -148,5 +169,7 @@ class Memo:
             size += len(part)
             if size >= self.batch_bytes or end == len(parts):
                 batch = parts[start:end]
-                self.seen.update(zip(batch, map(self.value, self.encoder.encode(batch))))
+                values = list(map(self.value, self.encoder.encode(batch)))
+                self.seen.update(zip(batch, values))
+                self.held += size + sum(map(sys.getsizeof, values)) + ENTRY_BYTES * len(batch)
                 start, size = end, 0

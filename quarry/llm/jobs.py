@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import alignment_counts
 from quarry.llm.archive import read_archive, write_archive
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.fill_in_middle import fill_in_middle, restored_text
@@ -101,3 +102,9 @@ def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearly_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in three bits at most."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in all documents."""
+    return alignment_counts(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                            tokenizer_path("piece_bpe_32k.model"))
