@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.llm.encoders import Memo, PieceEncoder, load_encoder
 from quarry.session import fresh_dir
 
-CHUNK_BYTES = 4 << 20  # texts aligned together; id pairs are counted per chunk before they are shuffled
+CHUNK_BYTES = 2 << 20  # texts aligned together; id pairs are counted per chunk before they are shuffled
 MEMO_BYTES = 1 << 20  # texts whose new words are encoded together
 
 
