@@ -97,3 +97,18 @@ def json_int_text(v: Column) -> Column:
     text = F.variant_get(v, "$", "string")
     return (F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), text)
             .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text))
+
+
+# The next number outside of any string, behind all that comes before it.
+_NUMBER = r'\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*)'
+
+
+def json_text_at(c: Column, path: str) -> Column:
+    """The value at a JSON path as text: strings unquoted, numbers just as written.
+
+    Spark writes numbers anew (3.50 as 3.5), so where the value may be one, it is read
+    from the text with all its numbers quoted.
+    """
+    found = F.get_json_object(c, path)
+    quoted = F.get_json_object(F.regexp_replace(c, _NUMBER, '$1"$2"'), path)
+    return F.when(found.rlike("^-?[0-9]"), quoted).otherwise(found)
