@@ -82,8 +82,9 @@ LINE_CODES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
 
 
 def money(c) -> F.Column:
-    """A price as an exact decimal, rounded half-up to cents."""
-    return c.try_cast("decimal(18,2)")
+    """A price as an exact decimal, rounded half-up to cents. It is wider than the totals
+    made of it, so a total that is too large for its column fails and none is left out."""
+    return c.cast("decimal(38,2)")
 
 
 def province_totals(orders: DataFrame) -> DataFrame:

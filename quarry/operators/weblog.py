@@ -91,7 +91,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 # A well-formed time field: day, month name, year, hour 00-23, minute and second 00-59.
 _TIME_SHAPE = (r"^\[[0-9]{2}/(" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}"
-               r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+               r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
 
 
 def _key(time_field: Column, length: int) -> Column:

@@ -16,9 +16,10 @@ from quarry.operators.lines import landed
 from quarry.session import fresh_dir, read_table
 from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, last_batch, latest_per_key,
-                                     read_batches, run_to_end, table_stream)
+                                     file_stream, hadoop_path, read_batches, run_to_end, table_stream)
 
 ORDER_TOPIC_TABLE = "order_msgs"
+WINDOW_KEY = ["window_start", "window_end", "province_id"]
 TOTALS_SCHEMA = "province_id INT, total DECIMAL(18,2), orders BIGINT"
 
 
@@ -32,6 +33,14 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/checkpoint", f"{root}/out"
 
 
+def _batches(spark: SparkSession, name: str, result: DataFrame, mode: str) -> DataFrame:
+    """What a streaming result emits in each batch until the available input is read."""
+    ckpt, out = _work(spark, name)
+    run_to_end(result, ckpt, mode, foreach_batch=batch_folder_writer(out),
+               state_partitions=state_partitions(spark))
+    return read_batches(spark, out, result.schema)
+
+
 def order_msgs_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order rows; the rejected messages go to a second output folder."""
     msgs = M.dedupe_messages(read_table(spark, data_dir, ORDER_TOPIC_TABLE))
@@ -58,39 +67,27 @@ def approx_order_price_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_province_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals emitting every province each batch (complete mode)."""
-    ckpt, out = _work(spark, "running-totals")
-    run_to_end(J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "complete", foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return last_batch(read_batches(spark, out, TOTALS_SCHEMA))
+    totals = J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE))
+    return last_batch(_batches(spark, "running-totals", totals, "complete"))
 
 
 def stream_province_changed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals emitting only changed provinces (update mode); the final
     result is each province's last emitted row."""
-    ckpt, out = _work(spark, "changed-totals")
-    run_to_end(J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return latest_per_key(read_batches(spark, out, TOTALS_SCHEMA), ["province_id"])
+    totals = J.running_totals(table_stream(spark, data_dir, ORDER_TOPIC_TABLE))
+    return latest_per_key(_batches(spark, "changed-totals", totals, "update"), ["province_id"])
 
 
 def stream_province_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per province in 6-second windows sliding every 4 seconds."""
-    ckpt, out = _work(spark, "sliding-counts")
-    run_to_end(J.sliding_counts(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    counts = J.sliding_counts(table_stream(spark, data_dir, ORDER_TOPIC_TABLE))
+    return latest_per_key(_batches(spark, "sliding-counts", counts, "update"), WINDOW_KEY)
 
 
 def stream_window_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales per province and sliding window, aggregated in SQL."""
-    ckpt, out = _work(spark, "window-sql")
-    run_to_end(J.window_sql(spark, table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    sales = J.window_sql(spark, table_stream(spark, data_dir, ORDER_TOPIC_TABLE))
+    return latest_per_key(_batches(spark, "window-sql", sales, "update"), WINDOW_KEY)
 
 
 def stream_hourly_sales_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,46 +99,46 @@ def stream_hourly_sales_watermark(spark: SparkSession, data_dir: str) -> DataFra
     mode, the hours at the end of the input are not held back for a
     watermark that no further input will move.
     """
-    ckpt, out = _work(spark, "hourly-sales")
-    run_to_end(J.hourly_sales(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)), ckpt,
-               "update", foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    sales = J.hourly_sales(table_stream(spark, data_dir, ORDER_TOPIC_TABLE))
+    return latest_per_key(_batches(spark, "hourly-sales", sales, "update"), WINDOW_KEY)
 
 
-def order_msgs_capped_ingest(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
-    """Per-partition accounting of every message read by a capped stream.
+def capped_ingest(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Per-partition accounting of every message read by a stream with capped intake.
 
-    The file stream takes at most ``max_files`` files per batch; a Kafka
-    source takes :func:`quarry.streaming.runner.max_offsets_per_trigger`
-    records instead. Either way the accounting covers each message once.
+    ``folder`` holds order messages landed in files of a limited number of records
+    (``maxRecordsPerFile``), so a batch reads at most that many times ``files_per_batch``.
+    From a broker, :func:`quarry.streaming.runner.kafka_stream` caps the records itself.
+    Either way the accounting covers each message once.
     """
-    ckpt, out = _work(spark, "capped-ingest")
-    stream = M.dedupe_messages(table_stream(spark, data_dir, ORDER_TOPIC_TABLE, max_files))
-    run_to_end(M.partition_accounting(stream), ckpt, "complete",
-               foreach_batch=batch_folder_writer(out),
-               state_partitions=state_partitions(spark))
-    return last_batch(read_batches(
-        spark, out, "partition INT, messages BIGINT, first_offset BIGINT, last_offset BIGINT"))
+    messages = file_stream(spark, folder, M.MESSAGE_SCHEMA, max_files=files_per_batch)
+    accounting = M.partition_accounting(M.dedupe_messages(messages))
+    return last_batch(_batches(spark, "capped-ingest", accounting, "complete"))
 
 
 def stream_dated_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message texts archived as text files in one folder ``yyyy-MM-dd`` per UTC day;
     returns the archive read back. Messages without a timestamp are in the folder
-    ``undated`` and have no day. Line breaks inside a message are escaped, and a
-    retried batch replaces its own files."""
-    ckpt, _ = _work(spark, "archive")
+    ``undated`` and have no day. Line breaks inside a message are escaped.
+
+    A batch writes all its days at once beside the archive and its folders then move
+    there by name. What a retried batch has moved before stays as it is.
+    """
+    ckpt, staged = _work(spark, "archive")
     out = fresh_dir(spark, "archived-days")
     lines = M.archive_lines(M.dedupe_messages(table_stream(spark, data_dir, ORDER_TOPIC_TABLE)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for day in batch.select("day").distinct().toLocalIterator():
-                (batch.where(F.col("day").eqNullSafe(day[0])).select(M.escape_breaks(F.col("line")).alias("value"))
-                 .write.mode("overwrite").text(f"{out}/{day[0] or 'undated'}/batch-{batch_id}"))
-        finally:
-            batch.unpersist()
+        written = f"{staged}/batch-{batch_id}"
+        (batch.select(F.coalesce(F.col("day").cast("string"), F.lit("undated")).alias("day"),
+                      M.escape_breaks(F.col("line")).alias("value"))
+         .write.mode("overwrite").partitionBy("day").text(written))
+        place, system = hadoop_path(spark, written)
+        for folder in system.listStatus(place):
+            if folder.isDirectory():
+                day, _ = hadoop_path(spark, f"{out}/{folder.getPath().getName().removeprefix('day=')}")
+                system.mkdirs(day)
+                system.rename(folder.getPath(), hadoop_path(spark, f"{day}/batch-{batch_id}")[0])
 
     run_to_end(lines, ckpt, "append", foreach_batch=write,
                state_partitions=state_partitions(spark))
@@ -172,7 +169,7 @@ def file_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
     per_file = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i, per_path=True))
     run_to_end(lines, ckpt, "append", foreach_batch=per_file,
                state_partitions=state_partitions(spark))
-    return spark.read.parquet(out).select("path", "word", "count")
+    return read_batches(spark, out, "path STRING, word STRING, count BIGINT").drop("batch_id")
 
 
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +180,7 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     per_batch = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i))
     run_to_end(lines, ckpt, "append", foreach_batch=per_batch,
                state_partitions=state_partitions(spark))
-    return spark.read.parquet(out).select("batch_id", "word", "count")
+    return read_batches(spark, out, "word STRING, count BIGINT").select("batch_id", "word", "count")
 
 
 def agent_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,12 +256,6 @@ SELECT window_start, window_end, province_id, orders FROM ({_WINDOWS})
 """
 STREAM_WINDOW_SQL_SQL = _WINDOWS
 
-ORDER_MSGS_CAPPED_INGEST_SQL = f"""
-SELECT partition, count(DISTINCT "offset") AS messages, min("offset") AS first_offset,
-       max("offset") AS last_offset
-FROM ({_MSGS}) GROUP BY partition
-"""
-
 STREAM_DATED_TEXT_ARCHIVE_SQL = f"""
 SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
        regexp_replace(try(decode(value)), '[\\r\\n]+$', '') AS line

@@ -46,7 +46,7 @@ def sliding_counts(messages: DataFrame, size: str = "6 seconds", slide: str = "4
 
 WINDOW_SQL = """
 SELECT window.start AS window_start, window.end AS window_end, province_id,
-       count(*) AS orders, CAST(sum(try_cast(order_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS sales
+       count(*) AS orders, CAST(sum(CAST(order_price AS DECIMAL(38,2))) AS DECIMAL(18,2)) AS sales
 FROM {view}
 GROUP BY window(timestamp, '{size}', '{slide}'), province_id
 """

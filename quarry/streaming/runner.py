@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.session import table_path
 
@@ -34,6 +35,12 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
     return reader.load(folder)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Spark itself reaches them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """A named Parquet table of a data folder read as a stream (schema from its footer).
@@ -43,8 +50,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    place, system = hadoop_path(spark, path)
     if system.getFileStatus(place).isDirectory():
         return file_stream(spark, path, schema, max_files=max_files)
     # A stream reads folders only: of the folder around a single file, just that file.
@@ -130,12 +136,15 @@ def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
     return query
 
 
-def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
-    """All batch outputs of a batch-folder sink, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id BIGINT")
-    return reader.parquet(sink)
+def read_batches(spark: SparkSession, sink: str, schema: StructType | str) -> DataFrame:
+    """All batch outputs of a batch-folder sink, with their ``batch_id``; no rows if no
+    batch had any."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType([*(f for f in schema if f.name != "batch_id"), StructField("batch_id", LongType())])
+    place, system = hadoop_path(spark, sink)
+    if not system.exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
 
 
 def last_batch(batches: DataFrame) -> DataFrame:

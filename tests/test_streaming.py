@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from quarry.operators import messages as M
@@ -14,6 +17,7 @@ from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, file_stream, last_batch, latest_per_key,
                                      read_batches, run_to_end)
 
+WINDOWS = "window_start TIMESTAMP, window_end TIMESTAMP, province_id INT, orders BIGINT"
 TOTALS = "province_id INT, total DECIMAL(18,2), orders BIGINT"
 
 
@@ -28,7 +32,6 @@ def _stream(spark, folder):
 
 
 def test_running_totals_emit_all_keys_and_changed_totals_only_changed(spark):
-    import datetime as dt
     t0 = dt.datetime(2025, 3, 3)
     root = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(root, "src")
@@ -52,7 +55,6 @@ def test_running_totals_emit_all_keys_and_changed_totals_only_changed(spark):
 
 
 def test_restart_from_checkpoint_counts_nothing_twice(spark):
-    import datetime as dt
     t0 = dt.datetime(2025, 3, 3)
     root = tempfile.mkdtemp(prefix="restart-")
     src, ck, out = (os.path.join(root, n) for n in ("src", "ck", "out"))
@@ -68,7 +70,6 @@ def test_restart_from_checkpoint_counts_nothing_twice(spark):
 
 
 def test_sliding_windows_put_a_message_in_one_or_two_windows(spark):
-    import datetime as dt
     root = tempfile.mkdtemp(prefix="win-")
     src = os.path.join(root, "src")
     # 00:00:05 lies in [0,6) and [4,10); 00:00:03 only in [0,6).
@@ -83,7 +84,6 @@ def test_sliding_windows_put_a_message_in_one_or_two_windows(spark):
 
 
 def test_hourly_sales_drop_messages_behind_the_watermark(spark):
-    import datetime as dt
     root = tempfile.mkdtemp(prefix="late-")
     src = os.path.join(root, "src")
     h = dt.datetime(2025, 3, 3)
@@ -96,12 +96,11 @@ def test_hourly_sales_drop_messages_behind_the_watermark(spark):
     out = os.path.join(root, "out")
     run_to_end(J.hourly_sales(_stream(spark, src)), os.path.join(root, "ck"), "update",
                foreach_batch=batch_folder_writer(out))
-    final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    final = latest_per_key(read_batches(spark, out, WINDOWS), ["window_start", "window_end", "province_id"])
     assert sorted((r.window_start.hour, r.orders) for r in final.collect()) == [(10, 1), (12, 1), (13, 1)]
 
 
 def test_offset_range_dedupe_is_exact_across_batches(spark):
-    import datetime as dt
     import random
     import numpy as np
     from quarry.streaming.dedupe import dedupe_offset_ranges, merge_ranges
@@ -128,7 +127,6 @@ def test_offset_range_dedupe_is_exact_across_batches(spark):
 
 
 def test_sliding_windows_with_lateness_drop_windows_behind_the_watermark(spark):
-    import datetime as dt
     root = tempfile.mkdtemp(prefix="win-late-")
     src = os.path.join(root, "src")
     t = dt.datetime(2025, 1, 1, 0, 10, 0)
@@ -139,13 +137,12 @@ def test_sliding_windows_with_lateness_drop_windows_behind_the_watermark(spark):
     out = os.path.join(root, "out")
     run_to_end(J.sliding_counts(_stream(spark, src), lateness="10 seconds"),
                os.path.join(root, "ck"), "update", foreach_batch=batch_folder_writer(out))
-    final = latest_per_key(read_batches(spark, out), ["window_start", "window_end", "province_id"])
+    final = latest_per_key(read_batches(spark, out, WINDOWS), ["window_start", "window_end", "province_id"])
     starts = sorted(r.window_start for r in final.collect())
     assert all(s >= t - dt.timedelta(seconds=10) for s in starts)
 
 
 def test_intake_cap_changes_batches_not_the_accounting(spark):
-    import datetime as dt
     from quarry.operators import messages as M
     root = tempfile.mkdtemp(prefix="cap-")
     src = os.path.join(root, "src")
@@ -176,3 +173,38 @@ def test_archive_keeps_messages_without_a_timestamp(spark, sf001, tmp_path):
     want = [tuple(r) for r in M.archive_lines(M.dedupe_messages(table)).collect()]
     got = [tuple(r) for r in streams.stream_dated_text_archive(spark, str(tmp_path)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and None in {day for day, _ in got}
+
+
+def test_no_batch_exceeds_the_record_cap(spark, tmp_path):
+    t0 = dt.datetime(2025, 3, 3)
+    # Made-up messages of two partitions, landed in files of ten records.
+    rows = [(None, bytearray(b"a,1,1"), "orders", i % 2, i, t0, 0) for i in range(95)]
+    folder = str(tmp_path / "files")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(1).write.option("maxRecordsPerFile", 10).parquet(folder)
+    got = sorted(map(tuple, streams.capped_ingest(spark, folder, files_per_batch=2).collect()))
+    assert got == [(0, 48, 0, 94), (1, 47, 1, 93)]
+    query = run_to_end(file_stream(spark, folder, MESSAGE_SCHEMA, max_files=2), str(tmp_path / "ck"),
+                       sink_path=str(tmp_path / "out"))
+    sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert sum(sizes) == 95 and max(sizes) <= 20
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_province_running_totals, streams.stream_province_changed_totals,
+    streams.stream_province_sliding_counts, streams.stream_window_sql, streams.stream_hourly_sales_watermark,
+    streams.socket_word_count, streams.stream_dated_text_archive])
+def test_streams_without_a_valid_row_give_no_rows(spark, tmp_path, job):
+    # A made-up broken message that is no order, and no word file at all.
+    bad = [(None, bytearray(b"\xff"), "orders", 0, 1, dt.datetime(2025, 3, 3), 0)]
+    spark.createDataFrame(bad, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/order_msgs.parquet")
+    spark.createDataFrame([("landing/scores/a", 1, "x 1")], "path STRING, line_no BIGINT, line STRING"
+                          ).write.parquet(f"{tmp_path}/landing_lines.parquet")
+    assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_totals_hold_very_large_amounts_or_fail(spark):
+    # Made-up prices: one alone is larger than the column of a total.
+    orders = spark.createDataFrame([(1, 9e15), (1, 5.0), (2, 1e17), (2, 5.0)], "province_id INT, order_price DOUBLE")
+    assert [str(r.total) for r in M.province_totals(orders.where("province_id = 1")).collect()] == ["9000000000000005.00"]
+    with pytest.raises(ArithmeticException):
+        M.province_totals(orders).collect()
