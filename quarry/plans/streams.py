@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import messages as M
 from quarry.operators.lines import landed
-from quarry.session import fresh_dir, read_table
+from quarry.session import fresh_dir, hadoop_path, read_table
 from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, last_batch, latest_per_key,
-                                     file_stream, hadoop_path, read_batches, run_to_end, table_stream)
+                                     file_stream, read_batches, run_to_end, table_stream)
 
 ORDER_TOPIC_TABLE = "order_msgs"
 WINDOW_KEY = ["window_start", "window_end", "province_id"]

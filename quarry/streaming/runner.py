@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.session import table_path
+from quarry.session import hadoop_path, table_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
@@ -35,12 +35,6 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
     return reader.load(folder)
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """A path and the file system that holds it, as Spark itself reaches them."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """A named Parquet table of a data folder read as a stream (schema from its footer).
