@@ -7,7 +7,9 @@ filter before their full sets are compared, once per pair.
 
 To find groups without comparing all pairs of a large one, classes are first
 compared with a few leaders of each n-gram. What these links connect is one
-component, and only pairs between different components remain to be checked.
+component, and only pairs between different components remain to be checked. Where
+very many classes share an n-gram, that happens in blocks inside the tasks, which
+return just the pairs that pass the filters.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from quarry.session import fresh_dir
 
 BUCKETS = 1 << 18  # n-grams are counted by the first 18 bits of their hash, in a table of fixed size
 BROADCAST_ROWS = 1_000_000  # rows of two numbers, some 50 MB; more than that is joined by a shuffle
-RANGES = 24  # the suffix filter compares how many n-grams fall into each of these hash ranges
+SIGNS = 1024  # the suffix filter compares whether an odd number of n-grams falls into each of these hash ranges
+FEW = 32  # classes that share an n-gram are joined as rows up to this number, beyond it in blocks
+BLOCK = 1024  # classes on each side of a block
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
@@ -68,10 +72,10 @@ def _needed(size: Column, other: Column, percent: int) -> Column:
 
 
 def _scan(docs: DataFrame, counts: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Per row: class of its set, set size, indexed prefix and counts per hash range."""
+    """Per row: class of its set, set size, indexed prefix and its signs, 64 in a number."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, sizes, prefixes, spreads = [], [], [], []
+            classes, sizes, prefixes, signs = [], [], [], []
             for text in batch.column(2).to_pylist():
                 grams = ngram_set(text or b"", n)
                 size = len(grams)
@@ -81,16 +85,16 @@ def _scan(docs: DataFrame, counts: np.ndarray, n: int, percent: int) -> DataFram
                                               "big", signed=True))
                 sizes.append(size)
                 prefixes.append(grams[order[:keep]].view(np.int64))
-                spreads.append(np.bincount((grams >> np.uint64(32)).astype(np.int64) * RANGES >> 32,
-                                           minlength=RANGES))
+                odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) * SIGNS >> 32, minlength=SIGNS) & 1
+                signs.append(np.packbits(odd).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32()))],
-                names=["id", "row", "class", "size", "prefix", "spread"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64()))],
+                names=["id", "row", "class", "size", "prefix", "signs"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(scan, f"id {id_type}, row bigint, class bigint, size bigint, "
-                                 "prefix array<bigint>, spread array<int>")
+                                 "prefix array<bigint>, signs array<bigint>")
 
 
 def _filtered(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -105,13 +109,48 @@ def _filtered(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     met = (pairs.where((F.col("class") != F.col("other")) & long_enough & reachable)
            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct())
     sides = [classes.select(F.col("class").alias(s), F.col("size").alias(f"{s}_size"),
-                            F.col("spread").alias(f"{s}_spread")) for s in ("a", "b")]
-    apart = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.abs(x - y)), F.lit(0),
+                            F.col("signs").alias(f"{s}_signs")) for s in ("a", "b")]
+    apart = F.aggregate(F.zip_with("a_signs", "b_signs", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                         lambda total, x: total + x)
     allowed = F.col("a_size") + F.col("b_size") - 2 * _needed(F.col("a_size"), F.col("b_size"), percent)
     return met.join(sides[0], "a").join(sides[1], "b").where(apart <= allowed).select("a", "b")
 
 
+def _met_in_blocks(grams: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a``, ``b``) of different components that share an n-gram and pass all filters.
+
+    ``grams`` holds ``home``, the component that most ``members`` of an n-gram belong to.
+    The ``strangers`` to it are compared with all members, each block of the ones with
+    each block of the others.
+    """
+    parts, outer = (F.ceil(F.col(c) / BLOCK) for c in ("members", "strangers"))
+    spot = F.xxhash64("class")
+    rows = grams.join(classes.select("class", "signs"), "class")
+    columns = ["class", "size", "pos", "root", "signs"]
+    sides = (rows.select("gram", F.explode(F.sequence(F.lit(0), outer - 1)).alias("outer"),
+                         F.pmod(spot, parts).alias("part"), F.lit(False).alias("stranger"), *columns)
+             .unionByName(rows.where("root <> home").select(
+                 "gram", F.pmod(spot, outer).alias("outer"),
+                 F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(True).alias("stranger"), *columns)))
+
+    def compare(block: pa.Table) -> pa.Table:
+        name, size, pos, root, stranger = (block[c].to_numpy() for c in ("class", "size", "pos", "root", "stranger"))
+        signs = block["signs"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(name), -1)
+        members, found = np.flatnonzero(~stranger), [np.zeros((2, 0), np.int64)]
+        for one in np.flatnonzero(stranger):
+            both = size[members] + size[one]
+            needed = -(-percent * both // (100 + percent))
+            reachable = np.minimum(size[members] - pos[members], size[one] - pos[one]) >= needed
+            likely = np.flatnonzero(reachable & (root[members] != root[one]))
+            apart = np.bitwise_count(signs[members[likely]] ^ signs[one]).sum(1, dtype=np.int64)
+            others = name[members[likely[apart <= (both - 2 * needed)[likely]]]]
+            found.append(np.stack([np.minimum(others, name[one]), np.maximum(others, name[one])]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return sides.groupBy("gram", "outer", "part").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def _verified(pairs: DataFrame, source: DataFrame, classes: DataFrame, n: int, percent: int,
               folder: str) -> DataFrame:
     """The pairs whose full sets are similar. Only texts that occur in a pair are kept for it."""
@@ -149,8 +188,8 @@ def _heads(grams: DataFrame, count: int) -> DataFrame:
             .select("gram", F.explode("heads").alias("head")).select("gram", "head.*"))
 
 
-def _others(side: DataFrame, *extra: str) -> DataFrame:
-    return side.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("size", "pos", "root", *extra)),
+def _others(side: DataFrame) -> DataFrame:
+    return side.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("size", "pos", "root")),
                        F.col("class").alias("other"))
 
 
@@ -174,36 +213,35 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, leaders: int
 
     # A set can only be similar to another one if one more or one fewer n-gram is still enough.
     indexed = (rows.where(100 * F.col("size") >= percent * (F.col("size") + 1))
-               .select("class", "size", "row", "prefix", "spread").dropDuplicates(["class"]))
+               .select("class", "size", "row", "prefix").dropDuplicates(["class"]))
     grams = indexed.select("class", "size", F.posexplode("prefix").alias("pos", "gram"))
     several = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     grams.join(several, "gram", "left_semi").write.parquet(f"{folder}/grams")
     grams = spark.read.parquet(f"{folder}/grams")
-    classes = rows.select("class", "size", "row", "spread").join(
+    classes = rows.select("class", "size", "row", "signs").join(
         grams.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
     # First every class meets a few leaders of each n-gram, then those left outside the largest
     # component meet all classes of other components.
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "gram")))
-    prefixes = grams.groupBy("class").agg(in_order.getField("gram").alias("shared"))
     grouped = spark.createDataFrame([], "node bigint, root bigint")
     for step, heads in enumerate((leaders, None)):
         placed = (grams.join(grouped, F.col("class") == F.col("node"), "left")
                   .select("gram", "class", "size", "pos", F.coalesce("root", "class").alias("root")))
         homes = (placed.groupBy("gram", "root").agg(F.count("*").alias("n")).groupBy("gram")
-                 .agg(F.max(F.struct("n", "root")).alias("home"), F.count("*").alias("roots"))
-                 .where("roots > 1").select("gram", F.col("home.root").alias("home")))
+                 .agg(F.max(F.struct("n", "root")).alias("home"), F.sum("n").alias("members"))
+                 .select("gram", F.col("home.root").alias("home"), "members",
+                         (F.col("members") - F.col("home.n")).alias("strangers")).where("strangers > 0"))
         mixed = placed.join(homes, "gram")
-        outside = mixed.where("root <> home").drop("home")
-        if heads:
-            met = outside.join(_others(_heads(mixed, heads)), "gram").where("root <> other_root")
-        else:  # each pair once, at the first n-gram that both index
-            first = F.element_at(F.array_intersect("shared", "other_shared"), 1) == F.col("gram")
-            met = (outside.join(prefixes, "class").join(_others(mixed.join(prefixes, "class"), "shared"), "gram")
-                   .where((F.col("root") != F.col("other_root")) & first))
-        links = _verified(_filtered(met, classes, percent), source, classes, n, percent, f"{folder}/{step}")
+        few = mixed if heads else mixed.where(F.col("members") <= FEW)
+        others = _heads(mixed, heads) if heads else few
+        met = few.where("root <> home").join(_others(others), "gram").where("root <> other_root")
+        pairs = _filtered(met, classes, percent)
+        if not heads:
+            many = mixed.where(F.col("members") > FEW)
+            pairs = pairs.union(_met_in_blocks(many, classes, percent)).distinct()
+        links = _verified(pairs, source, classes, n, percent, f"{folder}/{step}")
         links.write.parquet(f"{folder}/links/step={step}")
         grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from quarry.llm import jaccard
 from quarry.llm.components import components
 from quarry.llm.jaccard import similar_groups
 from tests.llm.helpers import ODD_TEXTS, documents, prose
@@ -33,8 +34,10 @@ def roots(links: list[tuple[int, int]], nodes) -> dict:
     return {i: find(i) for i in nodes}
 
 
-@pytest.mark.parametrize("n,percent,leaders", [(3, 90, 3), (5, 80, 1)])
-def test_groups_match_all_pairs(spark, n, percent, leaders):
+@pytest.mark.parametrize("n,percent,leaders,few", [(3, 90, 3, 32), (5, 80, 1, 1)])
+def test_groups_match_all_pairs(spark, monkeypatch, n, percent, leaders, few):
+    monkeypatch.setattr(jaccard, "FEW", few)  # more n-grams are compared in blocks
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
     rng = random.Random(9)
     texts = [*ODD_TEXTS, *(prose(i, 8 + i) for i in range(30)), "Same Words HERE", "same words here", None]
     for family in range(4):  # made-up chains of edits: neighbours are similar, the ends are not
