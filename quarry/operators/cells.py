@@ -9,15 +9,17 @@ row per task before the shuffle. Row keys compare bytewise (Spark compares
 strings as UTF-8 bytes), so scans and key filters are plain column
 predicates that reach the Parquet scan.
 
-Tables are immutable folders of Parquet files: a put merges new cells with the
-current ones and the caller writes the result to a new folder; a bulk load
-appends range-sorted files to the folder.
+Tables are folders of Parquet files. A table stored in key ranges has one folder per
+range, and a put rewrites only the ranges that it touches; a bulk load adds
+range-sorted files.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,6 +248,54 @@ def write_sorted_ranges(cells: DataFrame, path: str, files: int | None = None,
     ranged.sortWithinPartitions(*CELL_KEY).write.mode(mode).parquet(path)
 
 
+def write_ranges(cells: DataFrame, folder: str, ranges: int | None = None) -> None:
+    """Store current cells in a new table with one folder per key range.
+
+    The first key of each range is kept beside them, as the ranges stay when the
+    table grows. Without ``ranges`` their number follows from the amount of data.
+    """
+    spark = cells.sparkSession
+    sized = cells.repartitionByRange(ranges, "row_key") if ranges else cells.repartitionByRange("row_key")
+    (sized.withColumn("range", F.spark_partition_id()).sortWithinPartitions("range", *CELL_KEY)
+     .write.partitionBy("range").parquet(folder))
+    starts = read_ranges(spark, folder).groupBy("range").agg(F.min("row_key").alias("start"))
+    starts.coalesce(1).write.parquet(f"{folder}/_starts")
+
+
+def read_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a table stored in key ranges, with their ``range``."""
+    return spark.read.schema(f"{CELL_SCHEMA}, range INT").parquet(folder)
+
+
+def put_in_ranges(spark: SparkSession, folder: str, puts: DataFrame, target: str | None = None) -> DataFrame:
+    """Apply ``puts`` to a table stored in key ranges and return the table after them.
+
+    Only the ranges that hold a key of ``puts`` are read and written. They replace
+    those of the table or, with ``target``, a new folder, go there while the table stays.
+    If the driver is lost while ranges are being replaced, their new files may still be
+    in the hidden staging folder inside the table.
+    """
+    # One row per range, so the driver holds as many as the table has folders.
+    starts = sorted((r.start, r.range) for r in spark.read.parquet(f"{folder}/_starts").collect())
+    keys, numbers = [s for s, _ in starts], [n for _, n in starts] or [0]
+
+    def range_of(row_keys: pa.Array) -> pa.Array:
+        return pa.array([numbers[max(bisect_right(keys, k) - 1, 0)] for k in row_keys.to_pylist()], pa.int32())
+
+    placed = puts.select(*CELL_COLUMNS).withColumn("range", F.arrow_udf(range_of, "int")("row_key"))
+    touched = [r.range for r in placed.select("range").distinct().collect()]
+    table = read_ranges(spark, folder)
+    merged = (table.where(F.col("range").isin(touched)).unionByName(placed).groupBy("range", *CELL_KEY)
+              .agg(F.max(F.struct("version", "value")).alias("_c"))
+              .select(*CELL_KEY, "_c.value", "_c.version", "range"))
+    (merged.repartitionByRange("range", "row_key").sortWithinPartitions("range", *CELL_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("range").parquet(target or folder))
+    if target is None:
+        return read_ranges(spark, folder)
+    return table.where(~F.col("range").isin(touched)).unionByName(read_ranges(spark, target))
+
+
 def name_index(current: DataFrame, family: str = "f1", qualifier: str = "name") -> DataFrame:
     """``name, row_key`` for every row whose current name cell is valid UTF-8."""
     return (current.where((F.col("family") == family) & (F.col("qualifier") == qualifier))

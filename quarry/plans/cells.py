@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import double_text
 from quarry.operators import cells as C
 from quarry.operators.lines import landed
-from quarry.session import fresh_dir, read_table
+from quarry.session import fresh_dir, read_table, stored_once, table_path
 
 IMPORT_PREFIX = "landing/people_import/"
 # File count of written cell tables: None lets the data volume decide.
@@ -36,19 +36,26 @@ def _write_table(spark: SparkSession, cells: DataFrame, name: str,
     return path
 
 
-def merge_into_new_table(spark: SparkSession, table: DataFrame | None, puts: DataFrame,
-                         name: str, files: int | None = DEFAULT_FILES) -> DataFrame:
-    """Apply puts to a table (an absent table is created empty) and write the
-    merged, range-sorted result to a new folder; returns it read back."""
-    # An absent table needs no merge: the puts' own current values are the table.
-    merged = C.current_cells(puts) if table is None else C.put_cells(table, puts)
-    path = _write_table(spark, merged, name, files)
-    return spark.read.parquet(path)
+def new_table(spark: SparkSession, puts: DataFrame, name: str, files: int | None = DEFAULT_FILES) -> DataFrame:
+    """The current values of ``puts`` as a new table of range-sorted files, read back."""
+    return spark.read.parquet(_write_table(spark, C.current_cells(puts), name, files))
+
+
+def stored_cells(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the current cell table, stored in key ranges."""
+    return stored_once(spark, table_path(data_dir, "wide_cells"), "cells",
+                       lambda folder: C.write_ranges(_current(spark, data_dir), folder))
+
+
+def put_beside(spark: SparkSession, table: str, puts: DataFrame, name: str) -> DataFrame:
+    """The stored ``table`` after ``puts``. The key ranges that they touch are written to
+    a folder of this run, so the table can serve other jobs as it is."""
+    return C.put_in_ranges(spark, table, puts, f"{fresh_dir(spark, name)}/ranges").drop("range")
 
 
 def cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell table resolved to current values, written as a new table."""
-    return merge_into_new_table(spark, None, _raw(spark, data_dir), "cells-current")
+    return new_table(spark, _raw(spark, data_dir), "cells-current")
 
 
 def cells_get_row(spark: SparkSession, data_dir: str, row_key: str = "0000000001") -> DataFrame:
@@ -109,7 +116,7 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scanned (current) cell copied, versions kept, into a new table."""
-    return merge_into_new_table(spark, None, _current(spark, data_dir), "cells-copy")
+    return new_table(spark, _current(spark, data_dir), "cells-copy")
 
 
 def cells_secondary_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,26 +143,25 @@ def _loaded(table: DataFrame, puts: DataFrame) -> DataFrame:
 def cells_import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rowkey,name,age`` lines put as ``f1`` cells into the cell table; returns the
     cells they set."""
-    before = _raw(spark, data_dir)
-    puts = _newer_puts(before, _import_cells(spark, data_dir))
-    return _loaded(merge_into_new_table(spark, before, puts, "cells-import"), puts)
+    table = stored_cells(spark, data_dir)
+    puts = _newer_puts(C.read_ranges(spark, table), _import_cells(spark, data_dir))
+    return _loaded(put_beside(spark, table, puts, "cells-import"), puts)
 
 
 def cells_bulk_load(spark: SparkSession, data_dir: str, files: int | None = DEFAULT_FILES) -> DataFrame:
     """The same import as range-sorted files that join those of the cell table; returns
     the cells loaded."""
-    before = _raw(spark, data_dir)
+    before = C.read_ranges(spark, stored_cells(spark, data_dir)).drop("range")
     puts = _newer_puts(before, _import_cells(spark, data_dir))
-    path = _write_table(spark, C.current_cells(before), "cells-bulk", files)
-    C.write_sorted_ranges(puts.select(*C.CELL_COLUMNS), path, files)
-    return _loaded(spark.read.parquet(path), puts)
+    added = spark.read.parquet(_write_table(spark, puts, "cells-bulk", files))
+    return _loaded(before.unionByName(added), puts)
 
 
-def put_with_index(spark: SparkSession, before: DataFrame, index: DataFrame,
+def put_with_index(spark: SparkSession, table: str, index: DataFrame,
                    puts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply puts to a cell table and its name index; both results are written to new
-    folders and returned read back."""
-    after = merge_into_new_table(spark, before, puts, "cells-put")
+    """Apply puts to a stored cell table and its name index; what changes is written to
+    new folders and both are returned read back."""
+    after = put_beside(spark, table, puts, "cells-put")
     folder = f"{fresh_dir(spark, 'name-index')}/index"
     C.refresh_name_index(index, after, puts).write.parquet(folder)
     return after, spark.read.parquet(folder)
@@ -164,11 +170,12 @@ def put_with_index(spark: SparkSession, before: DataFrame, index: DataFrame,
 def people_import_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the people lines into the existing cell table, newer than all it holds, and
     bring its name index up to date; returns each row's name, age and former name."""
-    before = _raw(spark, data_dir)
+    table = stored_cells(spark, data_dir)
+    before = C.read_ranges(spark, table)
     puts = _newer_puts(before, _import_cells(spark, data_dir))
     folder = f"{fresh_dir(spark, 'name-index')}/index"
-    C.name_index(C.current_cells(before)).write.parquet(folder)
-    after, _ = put_with_index(spark, before, spark.read.parquet(folder), puts)
+    C.name_index(before).write.parquet(folder)
+    after, _ = put_with_index(spark, table, spark.read.parquet(folder), puts)
     return C.people_names(before, after)
 
 
@@ -182,9 +189,9 @@ def staff_cells(staff: DataFrame) -> DataFrame:
 
 def staff_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee records put as cells into the cell table; returns the cells they set."""
-    before = _raw(spark, data_dir)
-    puts = _newer_puts(before, staff_cells(read_table(spark, data_dir, "staff")))
-    return _loaded(merge_into_new_table(spark, before, puts, "staff-cells"), puts)
+    table = stored_cells(spark, data_dir)
+    puts = _newer_puts(C.read_ranges(spark, table), staff_cells(read_table(spark, data_dir, "staff")))
+    return _loaded(put_beside(spark, table, puts, "staff-cells"), puts)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

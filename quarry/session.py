@@ -8,9 +8,11 @@ temporary folder, so tests can run anywhere.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +81,29 @@ def hadoop_path(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def stored_once(spark: SparkSession, source: str, name: str, build: Callable[[str], None]) -> str:
+    """The folder that ``build`` has filled from the files of ``source``, kept in the shared folder.
+
+    Its name follows from those files, so it is built by the first caller and again
+    once they have changed.
+    """
+    place, system = hadoop_path(spark, source)
+    files, state = system.listFiles(place, True), []
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    digest = hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]
+    stored = f"{checkpoint_root(spark)}/{name}-{digest}"
+    place, system = hadoop_path(spark, stored)
+    if not system.exists(place):
+        # A finished folder takes its name in one step, so nobody reads half of one.
+        folder = f"{fresh_dir(spark, name)}/built"
+        build(folder)
+        if system.exists(place) or not system.rename(hadoop_path(spark, folder)[0], place):
+            return folder  # another session was faster
+    return stored
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

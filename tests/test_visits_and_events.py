@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.cells import name_index, stamp
+from quarry.operators.cells import name_index, stamp, write_ranges
 from quarry.operators.messages import escape_breaks, unescape_breaks
 from quarry.operators.weblog import MONTH_ABBREVIATIONS, visits
 from quarry.plans import cells, streams, weblog
@@ -70,11 +70,13 @@ def test_line_breaks_survive_one_line_of_text(spark):
     assert not any(c in r.e for r in rows for c in "\r\n")
 
 
-def test_puts_replace_names_in_table_and_index(spark):
+def test_puts_replace_names_in_table_and_index(spark, tmp_path):
     schema = "row_key string, family string, qualifier string, value binary, version bigint"
     table = spark.createDataFrame([("1", "f1", "name", b"ann", 5), ("2", "f1", "name", b"bo", 5)], schema)
     puts = stamp(spark.createDataFrame([("1", "f1", "name", b"cy"), ("3", "f1", "name", b"di")],
                                        "row_key string, family string, qualifier string, value binary"), 6)
-    after, index = cells.put_with_index(spark, table, name_index(table), puts)
+    folder = str(tmp_path / "cells")
+    write_ranges(table, folder)
+    after, index = cells.put_with_index(spark, folder, name_index(table), puts)
     assert after.count() == 3
     assert bag(index.collect()) == bag([("cy", "1"), ("bo", "2"), ("di", "3")])
