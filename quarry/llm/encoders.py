@@ -10,7 +10,7 @@ import json
 import os
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import sentencepiece
@@ -173,3 +173,13 @@ class Memo:
                 self.seen.update(zip(batch, values))
                 self.held += size + sum(map(sys.getsizeof, values)) + ENTRY_BYTES * len(batch)
                 start, size = end, 0
+
+
+def text_groups(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
+    """The texts in order, in groups that end once they hold ``size`` characters."""
+    start = held = 0
+    for stop, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= size or stop == len(texts):
+            yield texts[start:stop]
+            start, held = stop, 0

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import set_aside
 from quarry.llm.components import components
 from quarry.llm.hashing import mix, word_hashes
 from quarry.llm.repeats import with_row_key
@@ -260,7 +261,8 @@ def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80,
     Rows without words stay. Of different texts with one id a hash of the text
     decides; rows that are equal in both stay together.
     """
+    docs, given = set_aside(docs, id_col, text_col)
     keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
     groups = similar_groups(keyed.select("_key", text_col), n, percent, id_col="_key", text_col=text_col)
     kept = groups.where(F.col("_key") == F.col("component_id")).select("_key")
-    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "_key", "left_semi").select(*given)

@@ -12,7 +12,7 @@ from quarry.llm.archive import read_archive, write_archive
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.fill_in_middle import fill_in_middle, restored_text
 from quarry.llm.jaccard import similar_groups
-from quarry.llm.language import identify_languages, learn_dictionaries
+from quarry.llm.language import identify_languages, learn_dictionaries, learn_margins
 from quarry.llm.packing import pack_documents
 from quarry.llm.piece_lattice import decode_ids, encode_texts
 from quarry.llm.quality import quality_verdicts
@@ -45,14 +45,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and quality verdicts of all documents."""
-    return quality_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    found = quality_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.select(*(c for c in found.columns if c != "anomaly"), "anomaly")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of all documents, learnt from four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
-    found = identify_languages(docs, learn_dictionaries(docs.where(~held_out)))
+    teaching = docs.where(~held_out)
+    dictionaries = learn_dictionaries(teaching)
+    found = identify_languages(docs, dictionaries, margins=learn_margins(teaching, dictionaries))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_sure")
 
 

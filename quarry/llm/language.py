@@ -15,10 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import set_aside
 from quarry.operators.ranking import top_n_per_group
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # and some number signs, which are no letters
 LEVEL = 6
 BLOCK_BYTES = 4096  # texts are compressed in blocks, so a long text leans on the dictionary throughout
 
@@ -63,7 +64,7 @@ class Classifier:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The best language and its margin over the next, as a share of the next one's size."""
-        if not text or not self.names or not LETTER.search(text):
+        if not text or not self.names or not any(c[0].isalpha() for c in LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         data = text.lower().encode()
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
@@ -115,7 +116,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
     judged by those instead. All columns of ``docs`` stay; columns with the
     three new names are replaced.
     """
-    kept = docs.drop("lang_pred", "score", "lang_sure")
+    kept, given = set_aside(docs.drop("lang_pred", "score", "lang_sure"), text_col)
 
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = Classifier(dictionaries)
@@ -134,5 +135,5 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
     wide = ((F.octet_length(text_col) < 200) | (F.col("_found.score") > min_margin) if margins is None
             else F.col("_found.clear"))
     sure = (F.col("_found.lang") != UNDETERMINED) & wide
-    return (found.withColumn("lang_pred", F.col("_found.lang"))
-            .withColumn("score", F.col("_found.score")).withColumn("lang_sure", sure).drop("_found"))
+    return found.select(*given, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"),
+                        sure.alias("lang_sure"))

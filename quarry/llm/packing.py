@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.encoders import Memo, load_encoder
-from quarry.session import reliable_checkpoint
+from quarry.session import fresh_dir
 
 Combination = tuple[int, ...]
+PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``window`` token ids: ``id``, ``start``, ``length``,
-    ``ids_crc32`` (little-endian unsigned 32-bit ids) and ``doc_tokens``.
+    ``ids_crc32`` (little-endian unsigned 32-bit ids), ``doc_tokens`` and, if wanted, ``ids``.
 
     A document is its ids followed by ``end_id``; a null text is empty.
     """
@@ -40,22 +41,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int,
         memo = Memo(load_encoder(name, model), lambda ids: np.array(ids, "<u4").tobytes())
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, parts = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = b"".join(memo.values(text) if text else ()) + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     part = ids[4 * start:4 * (start + window)]
                     rows.append((row, start, len(part) // 4, zlib.crc32(part), total))
+                    if with_ids:
+                        parts.append(part)
             row, *rest = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)],
-                names=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            columns = [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)]
+            if with_ids:
+                stops = pa.array(np.cumsum([0, *rest[1]]), pa.int32())
+                columns.append(pa.ListArray.from_arrays(stops, pa.array(np.frombuffer(b"".join(parts), np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names=PIECE[:len(columns)])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(
-        cut, f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+        cut, f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+        + ", ids array<int>" * with_ids)
 
 
 def _combinations(counts: np.ndarray, window: int, common: int = 48) -> np.ndarray:
@@ -161,15 +167,18 @@ def _slots(plan: list[tuple[Combination, int]]) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048,
-                   block_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   block_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text",
+                   with_ids: bool = False) -> DataFrame:
     """Place every token id of ``docs`` in sequences of at most ``window`` ids.
 
     Returns one row per piece: the document's id, ``start``, ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``. Offsets in a
-    sequence leave no gap. Each row of ``docs`` is a document of its own, also when
+    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``, with ``with_ids``
+    also the piece's ``ids`` themselves. Offsets in a sequence leave no gap. Each row of ``docs`` is a document of its own, also when
     ids repeat or are null; a null or empty text is just ``end_id``.
     """
-    pieces = reliable_checkpoint(token_pieces(docs, tokenizer, end_id, window, id_col, text_col))
+    folder = f"{fresh_dir(docs.sparkSession, 'pieces')}/pieces"
+    token_pieces(docs, tokenizer, end_id, window, id_col, text_col, with_ids).write.parquet(folder)
+    pieces = docs.sparkSession.read.parquet(folder)
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = _slots(packing_plan(histogram, window))
     blocks = 1 + sum(histogram.values()) // block_rows
@@ -182,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     inside = Window.partitionBy("length", "block").orderBy("id", "start", "ids_crc32")
     ranked = (placed.withColumn("nth", F.row_number().over(inside) - 1).join(firsts, ["length", "block"])
               .select("id", "start", "length", "ids_crc32", "doc_tokens",
-                      (F.col("first") + F.col("nth")).alias("rank")))
+                      (F.col("first") + F.col("nth")).alias("rank"), *["ids"] * with_ids))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = slots[:, 0] << 48 | slots[:, 1]
@@ -192,10 +201,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
             nth = rank - slot[:, 1]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(slot[:, 2] + nth // slot[:, 4]),
-                 pa.array(slot[:, 3] + nth % slot[:, 4] * length)],
-                names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                 pa.array(slot[:, 3] + nth % slot[:, 4] * length), *batch.columns[6:]],
+                names=[*PIECE[:5], "sequence_id", "offset", *PIECE[5:5 + with_ids]])
 
     id_type = ranked.schema["id"].dataType.simpleString()
     return ranked.mapInArrow(place, (
         f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-        "sequence_id bigint, offset bigint")).withColumnRenamed("id", id_col)
+        "sequence_id bigint, offset bigint" + ", ids array<int>" * with_ids)).withColumnRenamed("id", id_col)

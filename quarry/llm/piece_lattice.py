@@ -20,10 +20,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoders import Memo, PieceEncoder
+from quarry.llm.encoders import Memo, PieceEncoder, text_groups
 
 MARK = "▁"
 CHARS = 0x110000
+GROUP_CHARS = 400_000  # of texts whose words are looked up together
 ROUNDS = 256  # so many edges of each word are folded side by side
 
 
@@ -128,18 +129,6 @@ class PieceLattice(PieceEncoder):
         return [flat[a:b] for a, b in zip([0, *stops], stops)]
 
 
-def _groups(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[str | None]]:
-    """The texts in order, in groups that end once they hold ``size`` characters."""
-    group, held = [], 0
-    for text in texts.to_pylist():
-        group.append(text)
-        held += len(text or "")
-        if held >= size:
-            yield group
-            group, held = [], 0
-    yield group
-
-
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``text`` and the piece ``ids`` of the whole text.
 
@@ -151,10 +140,10 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         model = file.read()
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = Memo(PieceLattice(model), lambda ids: ids, batch_bytes=1 << 18)
+        memo = Memo(PieceLattice(model), lambda ids: ids, batch_bytes=1 << 17)
         for batch in batches:
             found = []
-            for group in _groups(batch):
+            for group in text_groups(batch.to_pylist(), GROUP_CHARS):
                 values = iter(memo.values_of([t for t in group if t]))
                 found += [b"".join(next(values)) if t else b"" for t in group]
             stops = np.cumsum([0, *map(len, found)]) // 4

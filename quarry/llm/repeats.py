@@ -105,9 +105,9 @@ def _scan(docs: DataFrame, measure: Measure, id_col: str, text_col: str) -> Data
                  *(pa.array(np.ascontiguousarray(c)) for c in table.T)],
                 names=["id", "row", "start", "windows", "before", "key", "digest"])
 
-    # A null id counts as larger than all others.
+    # An id that is null or no number counts as larger than all others.
     source = with_row_key(docs, id_col, text_col).select(
-        F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("id"),
+        F.coalesce(F.col(id_col).try_cast("bigint"), F.lit(2**63 - 1)).alias("id"),
         F.col("_row").alias("row"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(scan, "id bigint, row bigint, start bigint, windows bigint, "
                                    "before bigint, key bigint, digest bigint")
@@ -173,9 +173,10 @@ def repeated_spans(docs: DataFrame, measure: Measure, compare: Compare, across_i
     spark = docs.sparkSession
     found = _scan(docs, measure, id_col, text_col)
     several = F.min("id") < F.max("id") if across_ids else F.count("*") > 1
-    keys = found.groupBy("key").agg(several.alias("several")).where("several").select("key")
     folder = fresh_dir(spark, "segments")
-    found.join(keys, "key", "left_semi").write.parquet(f"{folder}/shared")
+    # Stored, so that the join can split an anchor that very many documents share.
+    found.groupBy("key").agg(several.alias("several")).where("several").select("key").write.parquet(f"{folder}/keys")
+    found.join(spark.read.parquet(f"{folder}/keys"), "key", "left_semi").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     distinct = shared.groupBy("key", "digest").agg(

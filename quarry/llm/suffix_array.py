@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import set_aside
 from quarry.llm.intervals import common_prefix, prefix_intervals
 from quarry.llm.repeats import Measure, Segment, repeated_spans, without_spans
 
@@ -59,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
     is removed goes as a whole, so ``kept`` is text again.
     """
     measure = Measure(words=False, window=length, gram=length // 4)
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "cut", "spans")
+    docs, given = set_aside(docs.drop("kept", "n_bytes", "n_removed", "n_spans"), id_col, text_col)
     spans = repeated_spans(docs, measure, lambda group: repeated_windows(group, length), False,
                            max_group, id_col, text_col)
     passages = None
@@ -67,5 +68,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
         passages = repeated_spans(docs, Measure(words=True, window=words, gram=max(words // 4, 1)),
                                   lambda group: repeated_windows(group, words), False, max_group, id_col, text_col)
     return (without_spans(docs, spans, measure, id_col, text_col, passages, characters)
-            .select(*docs.columns, F.col("cut.kept").alias("kept"), F.col("cut.n_units").alias("n_bytes"),
+            .select(*given, F.col("cut.kept").alias("kept"), F.col("cut.n_units").alias("n_bytes"),
                     F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans")))

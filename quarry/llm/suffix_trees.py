@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import set_aside
 from quarry.llm.intervals import prefix_intervals
 from quarry.llm.repeats import Measure, Segment, repeated_spans, without_spans
 
@@ -62,10 +63,10 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, max_group: int =
     counts as larger than all others. Columns with the new names are replaced.
     """
     measure = Measure(words=True, window=words, gram=max(words // 4, 1))
-    docs = docs.drop("kept", "n_words", "n_removed", "n_spans", "cut", "spans")
+    docs, given = set_aside(docs.drop("kept", "n_words", "n_removed", "n_spans"), id_col, text_col)
     spans = repeated_spans(docs, measure, lambda group: joined_runs(windows_seen_before(group, words)), True,
                            max_group, id_col, text_col)
     return (without_spans(docs, spans, measure, id_col, text_col)
-            .select(*docs.columns, F.col("cut.kept").cast("string").alias("kept"),
+            .select(*given, F.col("cut.kept").cast("string").alias("kept"),
                     F.col("cut.n_units").alias("n_words"),
                     F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans")))

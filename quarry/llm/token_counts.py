@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoders import Memo, load_encoder
+from quarry.llm.encoders import Memo, load_encoder, text_groups
+
+GROUP_CHARS = 1_000_000  # of texts whose new words are encoded together, however many texts that takes
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 4096,
@@ -28,7 +30,9 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 4096,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(load_encoder(name, model), len)
         for batch in batches:
-            tokens = [sum(memo.values(t)) if t else 0 for t in batch.column(2).to_pylist()]
+            tokens = []
+            for group in text_groups(batch.column(2).to_pylist(), GROUP_CHARS):
+                tokens += map(sum, memo.values_of([t or "" for t in group]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.int64())],
                 names=["id", "n_bytes", "n_tokens"])
