@@ -17,7 +17,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-MAX_MEMO = 80_000_000  # bytes of distinct parts and their values remembered per worker, about
+MAX_MEMO = 48_000_000  # bytes of distinct parts and their values remembered per worker, about
 ENTRY_BYTES = 200  # what a remembered part takes besides its characters and value
 BARE = "\ud800"  # marks a part at the start of a text; never part of valid text
 

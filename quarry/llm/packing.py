@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.encoders import Memo, load_encoder
+from quarry.llm.encoders import Memo, load_encoder, text_groups
 from quarry.session import fresh_dir
 
 Combination = tuple[int, ...]
+GROUP_CHARS = 1_000_000  # of texts that are encoded together
 PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
 
@@ -41,21 +42,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int,
         memo = Memo(load_encoder(name, model), lambda ids: np.array(ids, "<u4").tobytes())
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, parts = [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = b"".join(memo.values(text) if text else ()) + end
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    part = ids[4 * start:4 * (start + window)]
-                    rows.append((row, start, len(part) // 4, zlib.crc32(part), total))
-                    if with_ids:
-                        parts.append(part)
-            row, *rest = zip(*rows) if rows else [()] * 5
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)]
-            if with_ids:
-                stops = pa.array(np.cumsum([0, *rest[1]]), pa.int32())
-                columns.append(pa.ListArray.from_arrays(stops, pa.array(np.frombuffer(b"".join(parts), np.int32))))
-            yield pa.RecordBatch.from_arrays(columns, names=PIECE[:len(columns)])
+            first = 0
+            for group in text_groups(batch.column(1).to_pylist(), GROUP_CHARS):
+                rows, parts = [], []
+                for row, values in enumerate(memo.values_of([t or "" for t in group]), first):
+                    ids = b"".join(values) + end
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        part = ids[4 * start:4 * (start + window)]
+                        rows.append((row, start, len(part) // 4, zlib.crc32(part), total))
+                        if with_ids:
+                            parts.append(part)
+                first += len(group)
+                row, *rest = zip(*rows)
+                columns = [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)]
+                if with_ids:
+                    stops = pa.array(np.cumsum([0, *rest[1]]), pa.int32())
+                    columns.append(pa.ListArray.from_arrays(stops, pa.array(np.frombuffer(b"".join(parts), np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=PIECE[:len(columns)])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
@@ -193,18 +197,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
               .select("id", "start", "length", "ids_crc32", "doc_tokens",
                       (F.col("first") + F.col("nth")).alias("rank"), *["ids"] * with_ids))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = slots[:, 0] << 48 | slots[:, 1]
-        for batch in batches:
-            length, rank = (batch.column(i).to_numpy() for i in (2, 5))
-            slot = slots[np.searchsorted(starts, length << 48 | rank, side="right") - 1]
-            nth = rank - slot[:, 1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(slot[:, 2] + nth // slot[:, 4]),
-                 pa.array(slot[:, 3] + nth % slot[:, 4] * length), *batch.columns[6:]],
-                names=[*PIECE[:5], "sequence_id", "offset", *PIECE[5:5 + with_ids]])
-
-    id_type = ranked.schema["id"].dataType.simpleString()
-    return ranked.mapInArrow(place, (
-        f"id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-        "sequence_id bigint, offset bigint" + ", ids array<int>" * with_ids)).withColumnRenamed("id", id_col)
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        slot = slots[np.searchsorted(slots[:, 0] << 48 | slots[:, 1], length << 48 | rank, side="right") - 1]
+        nth = rank - slot[:, 1]
+        return pa.StructArray.from_arrays(
+            [pa.array(slot[:, 2] + nth // slot[:, 4]), pa.array(slot[:, 3] + nth % slot[:, 4] * length)],
+            names=["sequence_id", "offset"])
+
+    # Only two numbers of each piece go through Python.
+    spot = F.arrow_udf(place, "sequence_id bigint, offset bigint")("length", "rank")
+    return (ranked.withColumn("spot", spot)
+            .select(F.col("id").alias(id_col), *PIECE[1:5], "spot.sequence_id", "spot.offset", *["ids"] * with_ids))
