@@ -44,6 +44,24 @@ def repeated_windows(group: list[Segment], window: int) -> Iterator[tuple[Segmen
                 yield segment, segment.before - top, min(segment.before - low, segment.windows - 1), segment.first
 
 
+def covered_runs(runs: Iterator[tuple[Segment, int, int, int]]) -> Iterator[tuple[Segment, int, int, int]]:
+    """The same windows as few runs per segment. One number per segment holds a bit for
+    each of its windows, so a large group takes no more memory than its segments."""
+    covered: dict[int, tuple[Segment, int]] = {}
+    for segment, low, high, _ in runs:
+        _, bits = covered.get(id(segment), (segment, 0))
+        covered[id(segment)] = segment, bits | ((1 << (high - low + 1)) - 1) << low
+    for segment, bits in covered.values():
+        low = 0
+        while bits:
+            skipped = (bits & -bits).bit_length() - 1
+            bits >>= skipped
+            length = (~bits & (bits + 1)).bit_length() - 1
+            yield segment, low + skipped, low + skipped + length - 1, segment.first
+            bits >>= length
+            low += skipped + length
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 50_000,
                           id_col: str = "doc_id", text_col: str = "text",
                           words: int | None = None, characters: bool = False) -> DataFrame:
@@ -61,12 +79,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, max_group: int = 5
     """
     measure = Measure(words=False, window=length, gram=length // 4)
     docs, given = set_aside(docs.drop("kept", "n_bytes", "n_removed", "n_spans"), id_col, text_col)
-    spans = repeated_spans(docs, measure, lambda group: repeated_windows(group, length), False,
+    spans = repeated_spans(docs, measure, lambda group: covered_runs(repeated_windows(group, length)), False,
                            max_group, id_col, text_col)
     passages = None
     if words:
         passages = repeated_spans(docs, Measure(words=True, window=words, gram=max(words // 4, 1)),
-                                  lambda group: repeated_windows(group, words), False, max_group, id_col, text_col)
+                                  lambda group: covered_runs(repeated_windows(group, words)), False,
+                                  max_group, id_col, text_col)
     return (without_spans(docs, spans, measure, id_col, text_col, passages, characters)
             .select(*given, F.col("cut.kept").alias("kept"), F.col("cut.n_units").alias("n_bytes"),
                     F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans")))
