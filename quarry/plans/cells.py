@@ -41,7 +41,7 @@ def new_table(spark: SparkSession, puts: DataFrame, name: str, files: int | None
     return spark.read.parquet(_write_table(spark, C.current_cells(puts), name, files))
 
 
-def stored_cells(spark: SparkSession, data_dir: str) -> str:
+def _stored_cells(spark: SparkSession, data_dir: str) -> str:
     """The folder of the current cell table, stored in key ranges."""
     return stored_once(spark, table_path(data_dir, "wide_cells"), "cells",
                        lambda folder: C.write_ranges(_current(spark, data_dir), folder))
@@ -143,7 +143,7 @@ def _loaded(table: DataFrame, puts: DataFrame) -> DataFrame:
 def cells_import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rowkey,name,age`` lines put as ``f1`` cells into the cell table; returns the
     cells they set."""
-    table = stored_cells(spark, data_dir)
+    table = _stored_cells(spark, data_dir)
     puts = _newer_puts(C.read_ranges(spark, table), _import_cells(spark, data_dir))
     return _loaded(put_beside(spark, table, puts, "cells-import"), puts)
 
@@ -151,7 +151,7 @@ def cells_import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_bulk_load(spark: SparkSession, data_dir: str, files: int | None = DEFAULT_FILES) -> DataFrame:
     """The same import as range-sorted files that join those of the cell table; returns
     the cells loaded."""
-    before = C.read_ranges(spark, stored_cells(spark, data_dir)).drop("range")
+    before = C.read_ranges(spark, _stored_cells(spark, data_dir)).drop("range")
     puts = _newer_puts(before, _import_cells(spark, data_dir))
     added = spark.read.parquet(_write_table(spark, puts, "cells-bulk", files))
     return _loaded(before.unionByName(added), puts)
@@ -170,7 +170,7 @@ def put_with_index(spark: SparkSession, table: str, index: DataFrame,
 def people_import_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the people lines into the existing cell table, newer than all it holds, and
     bring its name index up to date; returns each row's name, age and former name."""
-    table = stored_cells(spark, data_dir)
+    table = _stored_cells(spark, data_dir)
     before = C.read_ranges(spark, table)
     puts = _newer_puts(before, _import_cells(spark, data_dir))
     folder = f"{fresh_dir(spark, 'name-index')}/index"
@@ -189,7 +189,7 @@ def staff_cells(staff: DataFrame) -> DataFrame:
 
 def staff_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee records put as cells into the cell table; returns the cells they set."""
-    table = stored_cells(spark, data_dir)
+    table = _stored_cells(spark, data_dir)
     puts = _newer_puts(C.read_ranges(spark, table), staff_cells(read_table(spark, data_dir, "staff")))
     return _loaded(put_beside(spark, table, puts, "staff-cells"), puts)
 
