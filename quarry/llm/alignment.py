@@ -24,6 +24,7 @@ from quarry.llm.encoders import Memo, PieceEncoder, load_encoder
 from quarry.session import fresh_dir
 
 CHUNK_BYTES = 2 << 20  # texts aligned together; id pairs are counted per chunk before they are shuffled
+KNOWN_BYTES = 80_000_000  # of words and their ids that each tokenizer remembers in a task
 MEMO_BYTES = 1 << 20  # texts whose new words are encoded together
 
 
@@ -33,7 +34,7 @@ class Vocabulary:
     def __init__(self, name: str, model: bytes):
         encoder = load_encoder(name, model, plain=True)
         self.lead = "" if isinstance(encoder, PieceEncoder) else " "  # piece models put the space themselves
-        self.memo = Memo(encoder, lambda ids: array("i", ids).tobytes())
+        self.memo = Memo(encoder, lambda ids: array("i", ids).tobytes(), limit=KNOWN_BYTES)
         self.tokens = pa.array(encoder.token_bytes(), pa.binary())
         self.width = pc.binary_length(self.tokens).to_numpy().astype(np.int64)
 

@@ -143,10 +143,10 @@ class Memo:
     """Maps texts to one value per part, encoding only the parts not seen before."""
 
     def __init__(self, encoder: PieceEncoder | ByteLevelEncoder, value: Callable[[list[int]], object],
-                 batch_bytes: int = 1 << 20):
+                 batch_bytes: int = 1 << 20, limit: int = MAX_MEMO):
         self.encoder, self.value, self.batch_bytes = encoder, value, batch_bytes
         self.seen: dict[str, object] = {}
-        self.held = 0
+        self.held, self.limit = 0, limit
 
     def values(self, text: str) -> list:
         return self.values_of([text])[0]
@@ -156,7 +156,7 @@ class Memo:
         split = [self.encoder.parts(t) for t in texts]
         seen = self.seen
         new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in seen]
-        if self.held > MAX_MEMO:
+        if self.held > self.limit:
             seen.clear()
             self.held = 0
             new = list(dict.fromkeys(chain.from_iterable(split)))
