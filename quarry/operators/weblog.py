@@ -212,6 +212,24 @@ def visits(lines: DataFrame, gap: str = "30 minutes", line_col: str = "line") ->
     return _join_visits(daily, ["ip"], gap).select("ip", "started", "ended", "page_views", "entry_referrer")
 
 
+def visitor_retention(lines: DataFrame) -> DataFrame:
+    """``first_day, day, visitors, share``: how many visitors (client IPs) whose first line is
+    of ``first_day`` also have a line on ``day``, and their share of that group.
+
+    Days are those of the log's own local time; lines without a valid time are left out.
+    Lines are reduced to one row per visitor and day before any visitor is looked at as a
+    whole, so a crawler's rows are as few as the days of the log.
+    """
+    keyed = (parse_access_log(lines).select("ip", day_key(F.col("time_field")).alias("k"))
+             .groupBy("ip", "k").agg(F.count(F.lit(1)).alias("n")))
+    days = _keep_keyed(keyed.select("ip", key_to_day(F.col("k")).alias("day"), "n"), "day", "n")
+    counts = (days.withColumn("first_day", F.min("day").over(Window.partitionBy("ip")))
+              .groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("visitors")))
+    # The whole group is there on its first day, and on no day are there more.
+    group = F.max("visitors").over(Window.partitionBy("first_day"))
+    return counts.withColumn("share", F.col("visitors") / group)
+
+
 def distinct_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each distinct line, compared as exact text, with its number of copies."""
     return (lines.groupBy(F.col(line_col).alias("line"))

@@ -17,6 +17,7 @@ from quarry.session import fresh_dir, hadoop_path, read_table
 from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, last_batch, latest_per_key,
                                      file_stream, read_batches, run_to_end, table_stream)
+from quarry.streaming.stored import current_table_writer, read_current
 
 ORDER_TOPIC_TABLE = "order_msgs"
 WINDOW_KEY = ["window_start", "window_end", "province_id"]
@@ -191,6 +192,34 @@ def agent_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("received_at TIMESTAMP, line STRING").parquet(out)
 
 
+def agent_log_hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log entries, warnings and errors per application and hour, each batch emitting the
+    hours it changes; the result is their last state."""
+    levels = J.hourly_log_levels(table_stream(spark, data_dir, "agent_events"))
+    return latest_per_key(_batches(spark, "log-levels", levels, "update"), ["hour", "app"])
+
+
+def keep_current_orders(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """Merge a stream of order messages into the table of current orders in ``folder`` and
+    return the table. A later call with the same folder goes on where this one stopped.
+
+    An order that its producer sends again replaces its earlier message, by the
+    messages' time and not by their arrival. Messages without an order id are left out.
+    """
+    orders = M.parse_orders(messages).where("order_id <> ''")
+    run_to_end(orders, f"{folder}/checkpoint", "append", state_partitions=state_partitions(spark),
+               foreach_batch=current_table_writer(f"{folder}/orders", ["order_id"],
+                                                  ["timestamp", "partition", "offset", "topic"]))
+    return read_current(spark, f"{folder}/orders", orders.schema).select(
+        "order_id", "province_id", "order_price", F.col("timestamp").alias("sent_at"))
+
+
+def stream_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per order of the order stream."""
+    messages = table_stream(spark, data_dir, ORDER_TOPIC_TABLE)
+    return keep_current_orders(spark, messages, fresh_dir(spark, "current-orders"))
+
+
 def stream_union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both log tables as one labelled line stream; returns every line written."""
     ckpt, out = _work(spark, "union-logs")
@@ -234,6 +263,28 @@ SELECT topic, partition, "offset", timestamp, try(decode(key)) AS key_text,
        try(decode(value)) AS value_text FROM ({_MSGS})
 """
 
+STREAM_ORDERS_CURRENT_SQL = f"""
+SELECT order_id, province_id, order_price, timestamp AS sent_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY timestamp DESC, partition DESC, "offset" DESC, topic DESC) AS n
+  FROM ({_ORDERS}) WHERE order_id <> '')
+WHERE n = 1
+"""
+
+# A body that is not UTF-8 is read with its bytes escaped, which leaves its first words as they are.
+AGENT_LOG_HOURLY_ERRORS_SQL = """
+WITH e AS (SELECT DISTINCT received_at, headers, body FROM agent_events),
+w AS (SELECT received_at, list_filter(headers, lambda h: h.name = 'timestamp')[1].value AS stamp,
+             regexp_extract_all(coalesce(try(decode(body)), body::VARCHAR),
+                                '[^ \\t\\n\\x0B\\f\\r]+') AS w FROM e),
+t AS (SELECT w[2] AS level, w[3] AS app, floor(CASE WHEN regexp_full_match(stamp, '[0-9]{13}')
+        THEN TRY_CAST(stamp AS BIGINT) / 1000 ELSE epoch_us(received_at) / 1000000 END / 3600) AS h
+      FROM w WHERE len(w) >= 3 AND w[2] IN ('DEBUG', 'INFO', 'WARN', 'ERROR'))
+SELECT to_timestamp(h * 3600) AS hour, app, count(*) AS entries,
+       count(*) FILTER (level = 'WARN') AS warnings, count(*) FILTER (level = 'ERROR') AS errors
+FROM t GROUP BY h, app
+"""
+
 _TOTALS = f"""
 SELECT province_id, CAST(sum(CAST(order_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total,
        count(*) AS orders

@@ -112,3 +112,34 @@ def event_bodies(events: DataFrame, body: str = "body", keep: Sequence[str] = ("
     """Landed log-agent events (headers and ``body`` bytes) as text lines: the columns
     ``keep`` and ``line``, the body read as UTF-8 (invalid sequences as U+FFFD)."""
     return events.select(*keep, F.make_valid_utf8(F.col(body).cast("string")).alias("line"))
+
+
+LOG_LEVELS = ["DEBUG", "INFO", "WARN", "ERROR"]
+
+
+def log_entries(events: DataFrame) -> DataFrame:
+    """``at, level, app`` of the log agents' events that are log entries, copies left out.
+
+    An entry's text is ``time level app ...``. Its instant is the event's first header
+    ``timestamp`` if that is 13 digits of epoch milliseconds, else when it was received.
+    Events equal in all columns are copies. A stream remembers an entry by digests of its
+    text and headers, not by the texts themselves.
+    """
+    words = whitespace_words(F.make_valid_utf8(F.col("body").cast("string")))
+    stamp = F.get(F.filter("headers", lambda h: h["name"] == "timestamp"), F.lit(0))["value"]
+    sent = F.when(stamp.rlike(r"^[0-9]{13}\z"), F.timestamp_millis(stamp.try_cast("bigint")))
+    entries = events.select(
+        "received_at", F.sha2("body", 256).alias("_body"), F.sha2(F.to_json("headers"), 256).alias("_headers"),
+        F.coalesce(sent, F.col("received_at")).alias("at"),
+        F.get(words, F.lit(1)).alias("level"), F.get(words, F.lit(2)).alias("app"))
+    return (entries.where(F.col("level").isin(LOG_LEVELS) & F.col("app").isNotNull())
+            .dropDuplicates(["received_at", "_body", "_headers"]).select("at", "level", "app"))
+
+
+def hourly_log_levels(events: DataFrame) -> DataFrame:
+    """``hour, app, entries, warnings, errors`` per UTC hour and application. Late events
+    still count in their hour."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
+    return (log_entries(events).groupBy(hour.alias("hour"), "app")
+            .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.col("level") == "WARN").alias("warnings"),
+                 F.count_if(F.col("level") == "ERROR").alias("errors")))
