@@ -16,7 +16,7 @@ from quarry.operators.lines import landed
 from quarry.session import fresh_dir, hadoop_path, read_table
 from quarry.streaming import jobs as J
 from quarry.streaming.runner import (batch_folder_writer, last_batch, latest_per_key,
-                                     file_stream, read_batches, run_to_end, table_stream)
+                                     file_stream, read_batches, run_to_end, start_to_end, table_stream)
 from quarry.streaming.stored import current_table_writer, read_current
 
 ORDER_TOPIC_TABLE = "order_msgs"
@@ -163,14 +163,25 @@ def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", F.col("count").alias("rows"))
 
 
-def file_word_counts(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Whitespace-word counts per ``path`` of a line stream, each batch on its own. A stream
-    that takes one file a batch counts every file apart."""
+def file_word_counts(spark: SparkSession, *lines: DataFrame) -> DataFrame:
+    """Whitespace-word counts per ``path`` of line streams, each batch on its own. Streams
+    that take one file a batch count every file apart.
+
+    A batch takes a while however small its file is, so many files are best dealt to
+    several streams, which run side by side.
+    """
     ckpt, out = _work(spark, "file-words")
-    per_file = batch_folder_writer(out, lambda b, i: J.batch_word_counts(b, i, per_path=True))
-    run_to_end(lines, ckpt, "append", foreach_batch=per_file,
-               state_partitions=state_partitions(spark))
-    return read_batches(spark, out, "path STRING, word STRING, count BIGINT").drop("batch_id")
+    queries = [start_to_end(stream, f"{ckpt}/{n}", state_partitions=state_partitions(spark),
+                            foreach_batch=batch_folder_writer(
+                                f"{out}/stream={n}", lambda b, i: J.batch_word_counts(b, i, per_path=True), skip_empty=False))
+               for n, stream in enumerate(lines)]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()  # the others too, if one fails
+    return read_batches(spark, out, "path STRING, word STRING, count BIGINT").select("path", "word", "count")
 
 
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

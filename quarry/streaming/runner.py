@@ -98,10 +98,10 @@ def batch_folder_writer(sink: str, transform: Callable[[DataFrame, int], DataFra
     return write
 
 
-def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
-               foreach_batch=None, sink_path: str | None = None, fmt: str = "parquet",
-               name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Run a streaming query over all input available now, then stop.
+def start_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
+                 foreach_batch=None, sink_path: str | None = None, fmt: str = "parquet",
+                 name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query that takes all input available now and then stops.
 
     Either ``foreach_batch`` or a file ``sink_path`` receives the output.
     ``state_partitions`` sets the number of shuffle (and state) partitions of
@@ -123,9 +123,14 @@ def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append",
     if state_partitions:
         df.sparkSession.conf.set(key, str(state_partitions))
     try:
-        query = writer.start()
+        return writer.start()
     finally:
         df.sparkSession.conf.set(key, previous)
+
+
+def run_to_end(df: DataFrame, checkpoint: str, output_mode: str = "append", **options) -> StreamingQuery:
+    """Run a query as ``start_to_end`` starts it, and wait until it has stopped."""
+    query = start_to_end(df, checkpoint, output_mode, **options)
     query.awaitTermination()
     return query
 

@@ -208,3 +208,15 @@ def test_totals_hold_very_large_amounts_or_fail(spark):
     assert [str(r.total) for r in M.province_totals(orders.where("province_id = 1")).collect()] == ["9000000000000005.00"]
     with pytest.raises(ArithmeticException):
         M.province_totals(orders).collect()
+
+
+def test_word_counts_of_files_dealt_to_several_streams(spark, tmp_path):
+    # Made-up word files; the third stream has none.
+    schema = "path STRING, line STRING"
+    for n, stream in ((0, 0), (1, 0), (2, 1)):
+        spark.createDataFrame([(f"w{n}", f"a b{n} a"), (f"w{n}", " ")], schema).coalesce(1).write.parquet(
+            f"{tmp_path}/{stream}/file={n}")
+    found = streams.file_word_counts(spark, *(
+        file_stream(spark, f"{tmp_path}/{n}/*", schema, max_files=1) for n in range(3)))
+    assert sorted(map(tuple, found.collect())) == sorted(
+        row for n in range(3) for row in ((f"w{n}", "a", 2), (f"w{n}", f"b{n}", 1)))
