@@ -74,3 +74,10 @@ def test_no_rows_and_small_chunks(spark):
     vocabularies = [alignment.Vocabulary(*alignment._file(f)) for f in FILES]
     together = alignment.group_texts(alignment.align(texts, vocabularies), len(texts))
     assert together == [alignment.group_texts(alignment.align([t], vocabularies), 1)[0] for t in texts]
+
+
+def test_stored_rows_hold_one_text_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "fresh_dir", lambda *_: str(tmp_path))
+    alignment.alignment_counts(documents(spark, [prose(i, 40) for i in range(50)]), *FILES).collect()
+    tables = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    assert [t.count() for t in tables if "slot" in t.columns] == [50]
