@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.llm.exact_dedup import keep_one_of_each
 from quarry.llm.jaccard import keep_one_of_each_group
 from quarry.llm.jobs import tokenizer_path
-from quarry.llm.language import identify_languages, learn_dictionaries, learn_margins
+from quarry.llm.language import identify_languages, learn_dictionaries, learn_margins, size_class
 from quarry.llm.packing import pack_documents
 from quarry.llm.suffix_array import remove_repeated_bytes
 from quarry.session import fresh_dir, read_table
@@ -25,7 +25,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     of about that length."""
     labelled = read_table(spark, data_dir, "documents")
     dictionaries = learn_dictionaries(labelled)
-    return (identify_languages(docs, dictionaries, margins=learn_margins(labelled, dictionaries))
+    margins = learn_margins(identify_languages(labelled, dictionaries), size_class("text"))
+    return (identify_languages(docs, dictionaries, margins=margins)
             .where("lang_sure").select(*docs.columns))
 
 
