@@ -70,3 +70,14 @@ def test_components_of_chains_and_stars(spark):
     nodes = {x for a, b in links if a != b for x in (a, b)}
     assert {r.node: r.root for r in rows} == {k: v for k, v in roots(links, range(260)).items() if k in nodes}
     assert len(rows) == len(nodes)
+
+
+def test_strangers_are_counted_in_one_shuffle(spark):
+    rows = [(1, 10, 5, 0, 7), (1, 11, 5, 0, 7), (1, 12, 5, 1, 8), (2, 10, 5, 1, 7), (2, 11, 5, 1, 7), (3, 12, 5, 0, 8),
+            (3, 13, 5, 0, 9)]
+    placed = spark.createDataFrame(rows, "gram bigint, class bigint, size bigint, pos int, root bigint")
+    found = jaccard._with_strangers(placed)
+    assert {(r["gram"], r["class"], r["home"], r["members"], r["strangers"]) for r in found.collect()} == {
+        (1, 10, 7, 3, 1), (1, 11, 7, 3, 1), (1, 12, 7, 3, 1), (3, 12, 9, 2, 1), (3, 13, 9, 2, 1)}
+    plan = jaccard._with_strangers(placed)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
