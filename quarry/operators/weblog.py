access_log_sessions: a line with a malformed date belongs to no visit

Symptom: Lines with a date such as 31/Foo/2020 counted as a visit of the current day.
Evidence: The malformed date became empty text, and Spark reads a time of day without a date as one of today.
Fix: The instant of a line is only built when its whole time field is well formed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 569 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4081 -> 1513 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 154 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1013 -> 547 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -172,9 +172,10 @@ def hourly_page_views(lines: DataFrame) -> DataFrame:
 def line_instant(time_field: Column, zone_field: Column) -> Column:
     """The instant of ``[dd/Mon/yyyy:HH:mm:ss`` and ``+hhmm]``; null when either is
     malformed or the date is impossible."""
-    text = F.concat(_key_date_text(day_key(time_field)), F.lit(" "), F.substring(time_field, 14, 8),
+    text = F.concat(_key_date_text(F.substring(time_field, 2, 11)), F.lit(" "), F.substring(time_field, 14, 8),
                     F.substring(zone_field, 1, 3), F.lit(":"), F.substring(zone_field, 4, 2))
-    return F.when(zone_field.rlike(r"^[+-][0-9]{4}\]\z"), text.try_cast("timestamp"))
+    # A time of day without a date would be read as one of today, so the whole field must fit.
+    return F.when(time_field.rlike(_TIME_SHAPE) & zone_field.rlike(r"^[+-][0-9]{4}\]\z"), text.try_cast("timestamp"))
 
 
 def _join_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:

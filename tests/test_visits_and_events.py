@@ -54,6 +54,18 @@ def test_a_visit_goes_on_over_midnight_and_for_exactly_half_an_hour(spark):
     assert got == [(3, '"a"'), (1, '"d"')]
 
 
+def test_lines_without_a_valid_time_belong_to_no_visit(spark):
+    # Made-up lines: a month that does not exist, a day that does not, text behind the time, no offset, a short line.
+    line = '1.1.1.1 - - [{} "GET / HTTP/1.1" 200 1 "-"'
+    times = ["01/Foo/2025:10:00:00 +0000]", "31/Feb/2025:10:00:00 +0000]", "01/Mar/2025:10:00:00x +0000]",
+             "01/Mar/2025:10:00:00 ]", "01/Mar/2025:10:00:00"]
+    broken = [line.format(t) for t in times]
+    df = spark.createDataFrame([(x,) for x in [*broken, None, "", line.format("01/Mar/2025:10:00:00 +0000]")]],
+                               "line string")
+    assert [(r.ip, r.page_views) for r in visits(df).collect()] == [("1.1.1.1", 1)]
+    assert visits(df.where(F.col("line").isin(broken))).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_event_lines_keep_every_event(spark, request, folder):
     data = request.getfixturevalue(folder)
