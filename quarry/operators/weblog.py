access_log_sessions: split every log line once

Symptom: Grouping an access log into visits took 1888 CPU seconds a GB, nearly all of it while reading the lines.
Evidence: Spark moved the tests for enough fields and for a valid time below the split. The plan split each line up to 12 times; that stage took 34 of 41 CPU seconds over 602,990 lines.
Fix: Lines with enough fields are now chosen by one pattern over their text, and lines without a valid time are dropped after they have been merged per visitor. The other access log jobs share the first part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 569 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4081 -> 1513 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 154 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1013 -> 547 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,9 +18,14 @@ MIN_FIELDS = 11
 
 
 def _fields(lines: DataFrame, line_col: str) -> DataFrame:
-    """The whitespace-separated fields ``f`` of every line that has enough of them."""
-    fields = split_whitespace(trim_control(F.col(line_col)))
-    return lines.select(fields.alias("f")).where(F.size("f") >= MIN_FIELDS)
+    """The whitespace-separated fields ``f`` of every line that has enough of them.
+
+    Lines are chosen by a pattern over their text. A test of the split fields would be
+    moved below the split, so every line would be split once more for it.
+    """
+    text = trim_control(F.col(line_col))
+    enough = text.rlike(rf"^(?:\S++\s++){{{MIN_FIELDS - 1}}}")
+    return lines.where(enough).select(split_whitespace(text).alias("f"))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -204,12 +209,14 @@ def visits(lines: DataFrame, gap: str = "30 minutes", line_col: str = "line") ->
     f = F.col("f")
     timed = _fields(lines, line_col).select(
         F.get(f, 0).alias("ip"), F.get(f, 10).alias("referrer"),
-        line_instant(F.get(f, 3), F.get(f, 4)).alias("started")).where(F.col("started").isNotNull())
+        line_instant(F.get(f, 3), F.get(f, 4)).alias("started"))
     seconds = (timed.groupBy("ip", "started")
                .agg(F.count(F.lit(1)).alias("page_views"), F.min("referrer").alias("entry_referrer"))
                .withColumn("ended", F.col("started"))
                .withColumn("_day", F.floor(F.unix_seconds("started") / 86400)))
-    daily = _join_visits(seconds, ["ip", "_day"], gap).drop("_day")
+    # Lines without a valid time have become parts without a start. They are left out here
+    # and not at the top, where Spark would parse every line again and again for the test.
+    daily = _join_visits(seconds, ["ip", "_day"], gap).drop("_day").where(F.col("started").isNotNull())
     return _join_visits(daily, ["ip"], gap).select("ip", "started", "ended", "page_views", "entry_referrer")
 
 

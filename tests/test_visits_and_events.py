@@ -66,6 +66,11 @@ def test_lines_without_a_valid_time_belong_to_no_visit(spark):
     assert visits(df.where(F.col("line").isin(broken))).count() == 0
 
 
+def test_visits_split_every_line_once(spark, sf001):
+    plan = weblog.access_log_sessions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_event_lines_keep_every_event(spark, request, folder):
     data = request.getfixturevalue(folder)
